@@ -47,7 +47,9 @@ def write_files(
     if codec:
         writer = writer.option("compression", codec)
     if fmt == "csv":
-        writer = writer.option("header", header)
+        # Keep leading and trailing spaces of text values as they are.
+        writer = writer.option("header", header).option("ignoreLeadingWhiteSpace", False)
+        writer = writer.option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
