@@ -1,0 +1 @@
+"""Structured Streaming jobs: the fill feed and landing claim files."""
