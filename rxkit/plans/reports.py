@@ -145,18 +145,28 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
+def export_and_keep(report: DataFrame, path: str) -> DataFrame:
+    """Compute ``report`` once, export it as gzip CSV and return the same rows.
+
+    The rows are checkpointed to the session's shared checkpoint folder
+    first, so the export and the returned DataFrame read one stored result
+    (CSV cannot tell an empty text from a missing one on the way back).
+    """
+    stored = report.checkpoint(eager=True)
+    export_csv_report(stored, path)
+    return stored
+
+
 def city_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the city report, export it as gzip CSV and return the exported rows."""
+    """Build the city report, export it as gzip CSV and return its rows."""
     report = city_report(load_clean_cities(spark, data_dir), load_clean_claims(spark, data_dir))
-    path = export_csv_report(report, work_path(spark, "city_report"))
-    return read_csv_report(spark, path, CITY_REPORT_SCHEMA)
+    return export_and_keep(report, work_path(spark, "city_report"))
 
 
 def top_prescribers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the top-prescriber report, export it as gzip CSV and return the exported rows."""
+    """Build the top-prescriber report, export it as gzip CSV and return its rows."""
     report = top_prescribers(load_clean_claims(spark, data_dir))
-    path = export_csv_report(report, work_path(spark, "top_prescribers"))
-    return read_csv_report(spark, path, TOP_PRESCRIBERS_SCHEMA)
+    return export_and_keep(report, work_path(spark, "top_prescribers"))
 
 
 def city_report_normalized_job(spark: SparkSession, data_dir: str) -> DataFrame:
