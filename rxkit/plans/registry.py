@@ -10,10 +10,12 @@ prescriber's versions in one place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxkit.functions import utc_month
+from rxkit.functions import utc_date, utc_month
 from rxkit.operators import latest_by
 from rxkit.plans.cleaning import load_clean_claims, with_clean_claims
 from rxkit.sources import load_table
@@ -308,3 +310,76 @@ WITH v AS (SELECT DISTINCT * EXCLUDE (received_at) FROM presc_registry)
 SELECT npi, last_updated, count(*) AS versions, count(DISTINCT state) AS distinct_states
 FROM v GROUP BY npi, last_updated HAVING count(*) >= 2
 """
+
+
+def _merge_log(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{root}/_applied")
+    except Exception:
+        return None
+
+
+def last_applied_day(spark: SparkSession, root: str):
+    """The arrival day of the last batch merged into the target under ``root``, or None."""
+    applied = _merge_log(spark, root)
+    if applied is None:
+        return None
+    row = applied.agg(F.max("day")).first()
+    return row[0]
+
+
+def current_target(spark: SparkSession, root: str) -> DataFrame | None:
+    applied = _merge_log(spark, root)
+    if applied is None:
+        return None
+    row = applied.orderBy(F.col("day").desc()).select("path").first()
+    return None if row is None else spark.read.parquet(row["path"])
+
+
+def merge_registry_daily(spark: SparkSession, registry: DataFrame, root: str) -> DataFrame:
+    """Upsert the registry feed into the prescriber table under ``root``, one arrival day per batch.
+
+    Days are applied in date order, starting after the last day recorded in
+    the ``_applied`` log, so a restart resumes where the previous run
+    stopped.  The feed is first staged once, split into one folder per
+    arrival day, so each batch reads only its own day.  Each batch writes the
+    next full version of the table, keeping per npi the newest version under
+    the profile order, and the version becomes current once its day is
+    logged; re-applying a day changes nothing.  The pending days are
+    collected to schedule the batches: one date per arrival day, a list that
+    grows with the calendar, not with the data.
+    """
+    applied = _merge_log(spark, root)
+    last, current = None, None
+    if applied is not None:
+        row = applied.orderBy(F.col("day").desc()).first()
+        if row is not None:
+            last, current = row["day"], row["path"]
+    staged = f"{root}/_staged/{uuid.uuid4().hex[:8]}"
+    feed = registry.withColumn("__day", utc_date("received_at"))
+    if last is not None:
+        feed = feed.where(F.col("__day") > F.lit(last))
+    feed.write.partitionBy("__day").parquet(staged)
+    stored = spark.read.schema(feed.schema).parquet(staged)
+    days = [r[0] for r in stored.select("__day").distinct().orderBy("__day").collect()]
+    columns = registry.columns
+    for day in days:
+        batch = spark.read.schema(registry.schema).parquet(f"{staged}/__day={day.isoformat()}").select(*columns)
+        if current is not None:
+            batch = spark.read.schema(registry.schema).parquet(current).select(*columns).unionByName(batch)
+        path = f"{root}/day={day.isoformat()}"
+        latest_by(batch, ["npi"], VERSION_ORDER).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([(day, path)], "day date, path string").write.mode("append").parquet(f"{root}/_applied")
+        current = path
+    if current is None:
+        return spark.createDataFrame([], registry.schema)
+    return spark.read.parquet(current)
+
+
+def merge_registry_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rxkit.sinks import work_path
+
+    return merge_registry_daily(spark, _registry(spark, data_dir), work_path(spark, "registry_target"))
+
+
+MERGE_REGISTRY_DAILY_SQL = LATEST_PRESCRIBER_PROFILE_SQL
