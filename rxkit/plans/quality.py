@@ -285,3 +285,25 @@ ORDER BY presc_id NULLS FIRST, drug_name NULLS FIRST, tx_cnt NULLS FIRST, total_
 LIMIT 20
 """
 )
+
+
+def quarantine_bad_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rxkit.sinks import work_path
+
+    root = work_path(spark, "quarantine")
+    return quarantine_bad_claims(_raw(spark, data_dir), f"{root}/clean", f"{root}/quarantine")
+
+
+QUARANTINE_BAD_CLAIMS_SQL = f"""
+WITH t AS (
+  SELECT npi, drug_name, years_of_exp, total_drug_cost,
+         CASE WHEN npi IS NULL THEN 'missing_npi'
+              WHEN drug_name IS NULL OR regexp_replace(drug_name, '^\\s+|\\s+$', '', 'g') = '' THEN 'missing_drug'
+              WHEN ({_PARSE.format('years_of_exp')}) IS NULL THEN 'bad_experience'
+              WHEN total_drug_cost IS NULL OR lower(CAST(total_drug_cost AS VARCHAR)) = 'nan'
+                   OR total_drug_cost < 0 THEN 'bad_cost'
+         END AS reason
+  FROM presc_drug
+)
+SELECT * FROM t WHERE reason IS NOT NULL
+"""
