@@ -50,23 +50,24 @@ def normal_spaces(c: str | Column) -> Column:
     return F.upper(F.regexp_replace(strip_space(c), r"\s+", " "))
 
 
-# An experience text after the leading '=' is replaced and the ends trimmed:
-# optional sign, digits, optionally a point followed by digits.
-YEARS_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Experience text: an optional first-character '=' (read as a space), white
+# space, an optional sign, digits, optionally a point and digits, white space.
+# Group 1 is the integer part.
+YEARS_PATTERN = r"^=?\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$"
 
 
 def parse_years(c: str | Column) -> Column:
     """Parse experience text such as ``'= 23'``, ``'=  9 '`` or ``'23.4'`` to INT.
 
-    One leading ``=`` becomes a space, white space is trimmed, and a signed
-    decimal number keeps its integer part (truncated toward zero).  Anything
-    else, and integer parts that do not fit INT, give NULL.  This mirrors the
-    lenient integer cast of older Spark releases without depending on the
+    One leading ``=`` counts as a space and surrounding white space is
+    ignored; a signed decimal number keeps its integer part (truncated toward
+    zero).  Anything else, and integer parts that do not fit INT, give NULL:
+    ``' = 7'`` (the ``=`` is not the first character), ``'n/a'``, ``''`` and
+    ``'= 3e1'``.  One regular-expression match per value, independent of the
     session's ANSI setting.
     """
-    text = strip_space(F.regexp_replace(as_col(c), r"^=", " "))
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(YEARS_PATTERN), whole.try_cast("int"))
+    whole = F.regexp_extract(as_col(c), YEARS_PATTERN, 1)
+    return F.when(whole != "", whole.try_cast("int"))
 
 
 def full_name(*parts: str | Column, sep: str = " ") -> Column:
