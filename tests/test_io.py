@@ -103,3 +103,31 @@ def test_jdbc_failure_hides_credentials(spark):
     with pytest.raises(JdbcWriteError) as err:
         write_jdbc(df, f"jdbc:nosuchdriver://host/db?password={secret}", "t", properties={"user": "u", "password": secret})
     assert secret not in str(err.value)
+
+
+def test_exports_use_snappy_and_cap_files(spark, sf001):
+    from rxkit.plans.exports import export_report
+
+    df = load_table(spark, sf001, "us_cities").repartition(9)
+    for fmt in ("orc", "parquet"):
+        path = work_path(spark, fmt)
+        back = export_report(df, path, fmt, max_files=3)
+        files = glob.glob(os.path.join(path, f"part-*.{fmt}"))
+        assert 1 <= len(files) <= 3 and all(".snappy." in f for f in files)
+        assert back.count() == df.count()
+        export_report(df.limit(5), path, fmt, max_files=3)
+        assert spark.read.format(fmt).load(path).count() == 5
+
+
+def test_quarantine_splits_every_row_once(spark, odd_dir):
+    from rxkit.plans.quality import quarantine_bad_claims
+
+    raw = load_table(spark, odd_dir, "presc_drug")
+    root = work_path(spark, "quarantine")
+    bad = quarantine_bad_claims(raw, f"{root}/good", f"{root}/bad")
+    good = spark.read.parquet(f"{root}/good")
+    assert good.count() + bad.count() == raw.count()
+    assert good.columns == raw.columns
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= {
+        "missing_npi", "missing_drug", "bad_experience", "bad_cost"
+    }
