@@ -109,7 +109,7 @@ def specialty_cost_share(claims: DataFrame) -> DataFrame:
         F.count_distinct("presc_id").alias("prescribers"), F.sum(usable_cost()).alias("total_cost")
     )
     overall = per.agg(F.sum("total_cost")).scalar()
-    return per.withColumn("cost_share", F.col("total_cost") / overall)
+    return per.withColumn("cost_share", F.when(overall != 0, F.col("total_cost") / overall))
 
 
 def experience_band_summary(claims: DataFrame) -> DataFrame:
@@ -120,9 +120,8 @@ def experience_band_summary(claims: DataFrame) -> DataFrame:
         F.sum("tx_cnt").alias("total_claims"),
         F.count("tx_cnt").alias("__n"),
     )
-    return agg.select(
-        "band", "prescribers", "claim_rows", "total_claims", (F.col("total_claims") / F.col("__n")).alias("mean_claims")
-    )
+    mean = F.when(F.col("__n") > 0, F.col("total_claims") / F.col("__n"))
+    return agg.select("band", "prescribers", "claim_rows", "total_claims", mean.alias("mean_claims"))
 
 
 def senior_share_by_drug(raw: DataFrame) -> DataFrame:

@@ -94,3 +94,15 @@ def test_clean_cities_is_idempotent_and_keeps_rows(spark):
     twice = clean_cities(once.select("city", "state_id", "state_name", "county_name", "population", "zips"))
     assert_same_rows(once.collect(), twice.collect())
     assert once.count() == len(CITY_ROWS)
+
+
+def test_empty_and_all_null_inputs(spark):
+    cities, claims = _inputs(spark)
+    empty = claims.limit(0)
+    assert clean_claims(empty).count() == 0
+    assert city_report(clean_cities(cities), clean_claims(empty)).count() == 0
+    assert top_prescribers(clean_claims(empty)).count() == 0
+    no_counts = claims.withColumn("total_claim_count", claims.total_claim_count.cast("bigint") * None)
+    filled = clean_claims(no_counts)
+    assert filled.where("tx_cnt IS NOT NULL").count() == 0
+    assert filled.count() == 11
