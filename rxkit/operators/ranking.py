@@ -11,11 +11,27 @@ from rxkit.functions import as_col
 
 
 def dense_rank_within(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "dense_rank"
+    df: DataFrame, keys: Sequence[str], column: str, descending: bool = True, name: str = "dense_rank"
 ) -> DataFrame:
-    """Gap-free rank per group; ties share a rank."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.dense_rank().over(w))
+    """Every row with the gap-free rank of its ``column`` value within its group.
+
+    Equal values share a rank and NULL ranks last.  Instead of one window
+    over all rows of a group (a single task for the largest group), the
+    distinct (group, value) pairs are ranked, a table that grows with the
+    number of distinct values rather than rows, and the ranks are joined
+    back; the join is broadcast when that table is small and skew-split by
+    adaptive execution otherwise.
+    """
+    value = F.col(column).desc_nulls_last() if descending else F.col(column).asc_nulls_last()
+    distinct = df.select(*keys, column).distinct()
+    ranked = distinct.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(value)))
+    ranked = ranked.select(*[F.col(c).alias(f"__r_{c}") for c in [*keys, column]], name)
+    cond = None
+    for c in [*keys, column]:
+        eq = df[c].eqNullSafe(ranked[f"__r_{c}"])
+        cond = eq if cond is None else cond & eq
+    joined = df.join(ranked, cond, "inner")
+    return joined.select(*df.columns, name)
 
 
 def top_k_per_group(

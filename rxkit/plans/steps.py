@@ -23,7 +23,7 @@ from rxkit.operators import (
     rename_columns,
     select_columns,
 )
-from rxkit.plans.cleaning import CITY_COLUMNS, CLAIM_RENAMES, load_clean_cities, load_clean_claims
+from rxkit.plans.cleaning import CITY_COLUMNS, CLAIM_RENAMES, load_clean_cities, load_clean_claims, with_clean_claims
 from rxkit.sources import load_table, scan_parquet, table_path
 
 TABLES = ["us_cities", "presc_drug", "presc_registry", "rx_fills", "drug_catalog"]
@@ -114,7 +114,7 @@ def group_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean claim row with its dense rank by claim count within its state."""
-    return dense_rank_within(load_clean_claims(spark, data_dir), ["presc_state"], [F.col("tx_cnt").desc_nulls_last()])
+    return dense_rank_within(load_clean_claims(spark, data_dir), ["presc_state"], "tx_cnt")
 
 
 def upper_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +176,10 @@ CONCAT_COLUMNS_SQL = (
     "SELECT npi, concat_ws(' ', nppes_provider_last_org_name, nppes_provider_first_name) AS presc_fullname"
     " FROM presc_drug"
 )
+
+DENSE_RANK_SQL = with_clean_claims(
+    """
+SELECT *, CAST(dense_rank() OVER (PARTITION BY presc_state ORDER BY tx_cnt DESC NULLS LAST) AS INTEGER) AS dense_rank
+FROM clean_claims
+"""
+)
