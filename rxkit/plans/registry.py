@@ -11,6 +11,7 @@ prescriber's versions in one place.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -363,14 +364,28 @@ def merge_registry_daily(spark: SparkSession, registry: DataFrame, root: str) ->
     stored = spark.read.schema(feed.schema).parquet(staged)
     days = [r[0] for r in stored.select("__day").distinct().orderBy("__day").collect()]
     columns = registry.columns
-    for day in days:
-        batch = spark.read.schema(registry.schema).parquet(f"{staged}/__day={day.isoformat()}").select(*columns)
-        if current is not None:
-            batch = spark.read.schema(registry.schema).parquet(current).select(*columns).unionByName(batch)
-        path = f"{root}/day={day.isoformat()}"
-        latest_by(batch, ["npi"], VERSION_ORDER).write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(day, path)], "day date, path string").write.mode("append").parquet(f"{root}/_applied")
-        current = path
+    log_path = f"{root}/_applied"
+
+    def record(day, path):
+        # A day is logged only after its version is complete; versions are
+        # cumulative, so the newest logged day always names a whole table.
+        row = spark.range(1).select(F.lit(day).alias("day"), F.lit(path).alias("path"))
+        row.write.mode("append").parquet(log_path)
+
+    # Log appends run on one background thread (in order) while the next
+    # day's merge runs; all of them finish before the function returns.
+    with ThreadPoolExecutor(max_workers=1) as logger:
+        pending_logs = []
+        for day in days:
+            batch = spark.read.schema(registry.schema).parquet(f"{staged}/__day={day.isoformat()}").select(*columns)
+            if current is not None:
+                batch = spark.read.schema(registry.schema).parquet(current).select(*columns).unionByName(batch)
+            path = f"{root}/day={day.isoformat()}"
+            latest_by(batch, ["npi"], VERSION_ORDER).write.mode("overwrite").parquet(path)
+            pending_logs.append(logger.submit(record, day, path))
+            current = path
+        for done in pending_logs:
+            done.result()
     if current is None:
         return spark.createDataFrame([], registry.schema)
     return spark.read.parquet(current)
