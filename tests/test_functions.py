@@ -5,7 +5,6 @@ from datetime import datetime, timezone
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from rxkit.functions import full_name, normal_key, normal_spaces, parse_years, token_count, utc_date
 
