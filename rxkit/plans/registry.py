@@ -380,8 +380,10 @@ def merge_registry_daily(spark: SparkSession, registry: DataFrame, root: str) ->
             batch = spark.read.schema(registry.schema).parquet(f"{staged}/__day={day.isoformat()}").select(*columns)
             if current is not None:
                 batch = spark.read.schema(registry.schema).parquet(current).select(*columns).unionByName(batch)
-            path = f"{root}/day={day.isoformat()}"
-            latest_by(batch, ["npi"], VERSION_ORDER).write.mode("overwrite").parquet(path)
+            # A fresh folder per attempt: a day re-applied after a restart
+            # never touches the files of an earlier attempt.
+            path = f"{root}/day={day.isoformat()}-{uuid.uuid4().hex[:8]}"
+            latest_by(batch, ["npi"], VERSION_ORDER).write.mode("errorifexists").parquet(path)
             pending_logs.append(logger.submit(record, day, path))
             current = path
         for done in pending_logs:

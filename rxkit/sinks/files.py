@@ -38,9 +38,9 @@ def write_files(
 ) -> str:
     """Write ``df`` as a folder of ``fmt`` files and return the path.
 
-    The default save mode fails when the folder already exists; pass
-    ``mode="overwrite"`` to replace it.  CSV is written with a header and
-    gzip compression by default, ORC and Parquet with snappy.
+    The default save mode fails when the folder already exists; ``append``
+    adds files.  CSV is written with a header and gzip compression by
+    default, ORC and Parquet with snappy.
     """
     codec = compression or _DEFAULT_CODEC.get(fmt)
     writer = cap_output_files(df, max_files).write.mode(mode).format(fmt)

@@ -133,7 +133,7 @@ def upsert_fills(target_root: str, view: str) -> Callable[[DataFrame, int], None
     Each micro-batch builds the next version of the table from the previous
     committed version plus the batch (latest ``received_at`` per fill wins,
     deletion records stay as tombstones so a late copy cannot revive a fill)
-    and writes it to a folder named by the batch id.  A version is committed
+    and writes it to a new folder named by the batch id.  A version is committed
     by appending its batch id to a small commit log after its files are
     complete; the view ``view`` then switches to it in one statement.  A
     batch re-run after a restart rebuilds the same version from the same
@@ -148,8 +148,10 @@ def upsert_fills(target_root: str, view: str) -> Callable[[DataFrame, int], None
         if previous is not None:
             incoming = spark.read.parquet(previous).select(*FILL_COLUMNS).unionByName(incoming)
         current = latest_by(incoming, ["fill_id"], ["received_at"])
-        path = f"{target_root}/v{batch_id:012d}"
-        current.write.mode("overwrite").parquet(path)
+        # A fresh folder per attempt, so a batch re-run after a restart never
+        # touches the files of an earlier attempt.
+        path = f"{target_root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        current.write.mode("errorifexists").parquet(path)
         spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode("append").parquet(commits)
         spark.sql(
             f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}` WHERE record_type <> 'D'"

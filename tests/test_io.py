@@ -60,9 +60,10 @@ def test_write_files_caps_files_and_refuses_existing_folder(spark):
     assert 1 <= len(glob.glob(os.path.join(path, "part-*.csv.gz"))) <= 5
     with pytest.raises(Exception):
         write_files(df, path, fmt="csv")
-    write_files(df, path, fmt="orc", mode="overwrite", max_files=2)
-    assert len(glob.glob(os.path.join(path, "part-*.orc"))) <= 2
-    assert spark.read.orc(path).count() == 1000
+    orc = work_path(spark, "capped_orc")
+    write_files(df, orc, fmt="orc", max_files=2)
+    assert len(glob.glob(os.path.join(orc, "part-*.orc"))) <= 2
+    assert spark.read.orc(orc).count() == 1000
 
 
 def test_partitioned_table_appends_and_keeps_current_database(spark):
@@ -115,8 +116,9 @@ def test_exports_use_snappy_and_cap_files(spark, sf001):
         files = glob.glob(os.path.join(path, f"part-*.{fmt}"))
         assert 1 <= len(files) <= 3 and all(".snappy." in f for f in files)
         assert back.count() == df.count()
-        export_report(df.limit(5), path, fmt, max_files=3)
-        assert spark.read.format(fmt).load(path).count() == 5
+        with pytest.raises(Exception):
+            export_report(df.limit(5), path, fmt, max_files=3)  # never deletes an existing folder
+        assert spark.read.format(fmt).load(path).count() == df.count()
 
 
 def test_quarantine_splits_every_row_once(spark, odd_dir):
