@@ -106,3 +106,25 @@ def test_empty_and_all_null_inputs(spark):
     filled = clean_claims(no_counts)
     assert filled.where("tx_cnt IS NOT NULL").count() == 0
     assert filled.count() == 11
+
+
+def test_reports_do_not_depend_on_ansi_mode(spark, sf001):
+    from rxkit.plans.cleaning import load_clean_cities, load_clean_claims
+
+    def run():
+        claims = load_clean_claims(spark, sf001)
+        return (
+            sorted(map(tuple, claims.collect()), key=repr),
+            sorted(map(tuple, city_report(load_clean_cities(spark, sf001), claims).collect()), key=repr),
+            sorted(map(tuple, top_prescribers(claims).collect()), key=repr),
+        )
+
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        on = run()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        off = run()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert repr(on) == repr(off)
