@@ -42,40 +42,71 @@ def latest_prescriber_profile(registry: DataFrame) -> DataFrame:
     return latest_by(registry, ["npi"], VERSION_ORDER)
 
 
-def _version_window():
-    return Window.partitionBy("npi").orderBy(*[F.col(c).asc_nulls_first() for c in VERSION_ORDER])
-
-
-def prescriber_history_scd2(registry: DataFrame) -> DataFrame:
+def prescriber_history_scd2(registry: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Validity intervals of each prescriber's tracked attributes (type-2 history).
 
-    Runs of consecutive versions with identical tracked attributes merge into
-    their first version.  One window partitioned by npi in effective order
-    serves the change test, the numbering and ``valid_to``.
+    Versions are ordered per npi by the profile order, and each run of
+    consecutive versions with identical tracked attributes merges into its
+    first version.
+
+    No window spans all versions of one npi: versions are split into
+    (npi, hour of effect time) buckets.  Neighbours are found inside a
+    bucket, and the few facts that cross buckets (the last version of the
+    previous bucket, how many runs started before, where the next run
+    starts) come from a per-bucket summary table, which holds one row per
+    bucket rather than per version.  A prescriber with a huge history is
+    therefore spread over many tasks.
     """
-    versions = registry.dropDuplicates()
-    w = _version_window()
-    changed = None
+    order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER]
+    versions = registry.dropDuplicates().withColumn(
+        "__b", F.floor(F.unix_micros("last_updated") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    )
+    in_bucket = Window.partitionBy("npi", "__b").orderBy(*order)
+    attrs = F.struct(*[F.col(c) for c in TRACKED])
+    local = versions.select(
+        "*",
+        F.lag(attrs).over(in_bucket).alias("__prev"),
+        F.row_number().over(in_bucket).alias("__pos"),
+    )
+    by_bucket = Window.partitionBy("npi").orderBy("__b")
+    tails = (
+        versions.groupBy("npi", "__b")
+        .agg(F.max(F.struct(*[F.col(c) for c in VERSION_ORDER], attrs.alias("a"))).alias("__tail"))
+        .select("npi", "__b", F.lag(F.col("__tail.a")).over(by_bucket).alias("__prev_tail"))
+    )
+    joined = local.join(tails, ["npi", "__b"])
+    prev = F.when(F.col("__pos") == 1, F.col("__prev_tail")).otherwise(F.col("__prev"))
+    same = None
     for c in TRACKED:
-        diff = ~F.col(c).eqNullSafe(F.lag(c).over(w))
-        changed = diff if changed is None else (changed | diff)
-    first = F.row_number().over(w) == 1
-    starts = versions.withColumn("__start", first | changed).where("__start")
-    return _with_current(starts, _version_window())
-
-
-def _is_last(w):
-    return F.lead(F.lit(1)).over(w).isNull()
-
-
-def _with_current(starts: DataFrame, w) -> DataFrame:
-    return starts.select(
+        eq = prev.getField(c).eqNullSafe(F.col(c))
+        same = eq if same is None else (same & eq)
+    starts = joined.where(prev.isNull() | ~same).select("npi", "__b", *VERSION_ORDER)
+    counts = starts.groupBy("npi", "__b").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("last_updated").alias("__first")
+    )
+    counts = counts.select(
+        "npi",
+        "__b",
+        F.coalesce(F.sum("__n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "__before"
+        ),
+        F.first("__first", ignorenulls=True).over(by_bucket.rowsBetween(1, Window.unboundedFollowing)).alias(
+            "__next"
+        ),
+    )
+    numbered = starts.select(
+        "*",
+        F.row_number().over(in_bucket).alias("__k"),
+        F.lead("last_updated").over(in_bucket).alias("__lead"),
+    ).join(counts, ["npi", "__b"])
+    valid_to = F.coalesce(F.col("__lead"), F.col("__next"))
+    return numbered.select(
         "npi",
-        F.row_number().over(w).cast("int").alias("version_no"),
+        (F.col("__before") + F.col("__k")).cast("int").alias("version_no"),
         *TRACKED,
         F.col("last_updated").alias("valid_from"),
-        F.lead("last_updated").over(w).alias("valid_to"),
-        _is_last(w).alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
 
 

@@ -48,3 +48,32 @@ def test_merge_resumes_and_matches_latest_profile(spark):
     assert_same_rows(result.collect(), expected)
     again = merge_registry_daily(spark, feed, root)
     assert_same_rows(again.collect(), expected)
+
+
+def test_history_does_not_depend_on_bucket_width(spark, odd_dir):
+    from rxkit.plans.registry import PRESCRIBER_HISTORY_SCD2_SQL, prescriber_history_scd2
+    from rxkit.sources import load_table
+
+    from conftest import duckdb_rows
+
+    expected = duckdb_rows(odd_dir, PRESCRIBER_HISTORY_SCD2_SQL)
+    registry = load_table(spark, odd_dir, "presc_registry")
+    for width in (1, 600, 86_400 * 30, 10**9):
+        assert_same_rows(prescriber_history_scd2(registry, bucket_seconds=width).collect(), expected)
+
+
+def test_history_of_one_prescriber_with_many_versions(spark):
+    # One made-up prescriber with 300 versions over 300 hours; the state
+    # changes every 7 versions, so runs cross many hour buckets.
+    rows = []
+    for i in range(300):
+        ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=i, minutes=(i * 7) % 60)
+        state = f"S{i // 7}"
+        rows.append((9, "I", "ADAMS", "ann", "MD", "F", "Alton", state, "10001", "GP", dt.date(2020, 1, 1), ts, ts, None))
+    from rxkit.plans.registry import prescriber_history_scd2
+
+    got = sorted(prescriber_history_scd2(spark.createDataFrame(rows, DDL)).collect(), key=lambda r: r.version_no)
+    assert [r.version_no for r in got] == list(range(1, 44))
+    assert [r.state for r in got] == [f"S{i}" for i in range(43)]
+    assert all(a.valid_to == b.valid_from for a, b in zip(got, got[1:]))
+    assert [r.is_current for r in got] == [False] * 42 + [True]
