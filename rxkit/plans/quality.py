@@ -227,35 +227,24 @@ SELECT count(*) - count(npi) AS npi,
 FROM presc_drug
 """
 
-CLAIM_PROFILE_SQL = """
-WITH cols AS (
-  SELECT column_index AS position, column_name,
-         CASE data_type WHEN 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type
-  FROM duckdb_columns() WHERE table_name = 'presc_drug'
-), m AS (
-  UNPIVOT (
-    SELECT count(*) - count(npi) AS npi,
-       count(*) - count(nppes_provider_last_org_name) AS nppes_provider_last_org_name,
-       count(*) - count(nppes_provider_first_name) AS nppes_provider_first_name,
-       count(*) - count(nppes_provider_city) AS nppes_provider_city,
-       count(*) - count(nppes_provider_state) AS nppes_provider_state,
-       count(*) - count(specialty_description) AS specialty_description,
-       count(*) - count(description_flag) AS description_flag,
-       count(*) - count(drug_name) AS drug_name,
-       count(*) - count(generic_name) AS generic_name,
-       count(*) - count(bene_count) AS bene_count,
-       count(*) - count(total_claim_count) AS total_claim_count,
-       count(*) FILTER (WHERE total_30_day_fill_count IS NULL OR (lower(CAST(total_30_day_fill_count AS VARCHAR)) = 'nan'))
-         AS total_30_day_fill_count,
-       count(*) - count(total_day_supply) AS total_day_supply,
-       count(*) FILTER (WHERE total_drug_cost IS NULL OR (lower(CAST(total_drug_cost AS VARCHAR)) = 'nan')) AS total_drug_cost,
-       count(*) - count(bene_count_ge65) AS bene_count_ge65,
-       count(*) - count(bene_count_ge65_suppress_flag) AS bene_count_ge65_suppress_flag,
-       count(*) - count(total_claim_count_ge65) AS total_claim_count_ge65,
-       count(*) FILTER (WHERE total_drug_cost_ge65 IS NULL OR (lower(CAST(total_drug_cost_ge65 AS VARCHAR)) = 'nan')) AS total_drug_cost_ge65,
-       count(*) - count(years_of_exp) AS years_of_exp
-    FROM presc_drug
-  ) ON COLUMNS(*) INTO NAME column_name VALUE missing_count
+# Column order and SQL types of the raw claim table.
+CLAIM_COLUMNS_SQL = """
+SELECT * FROM (VALUES
+  (1, 'npi', 'bigint'), (2, 'nppes_provider_last_org_name', 'string'),
+  (3, 'nppes_provider_first_name', 'string'), (4, 'nppes_provider_city', 'string'),
+  (5, 'nppes_provider_state', 'string'), (6, 'specialty_description', 'string'),
+  (7, 'description_flag', 'string'), (8, 'drug_name', 'string'), (9, 'generic_name', 'string'),
+  (10, 'bene_count', 'bigint'), (11, 'total_claim_count', 'bigint'), (12, 'total_30_day_fill_count', 'double'),
+  (13, 'total_day_supply', 'bigint'), (14, 'total_drug_cost', 'double'), (15, 'bene_count_ge65', 'bigint'),
+  (16, 'bene_count_ge65_suppress_flag', 'string'), (17, 'total_claim_count_ge65', 'bigint'),
+  (18, 'total_drug_cost_ge65', 'double'), (19, 'years_of_exp', 'string')
+) AS c(position, column_name, data_type)
+"""
+
+CLAIM_PROFILE_SQL = f"""
+WITH cols AS ({CLAIM_COLUMNS_SQL}),
+m AS (
+  UNPIVOT ({CLAIM_MISSING_COUNTS_SQL}) ON COLUMNS(*) INTO NAME column_name VALUE missing_count
 )
 SELECT CAST(c.position AS INTEGER) AS position, c.column_name, c.data_type,
        (SELECT count(*) FROM presc_drug) AS row_count, CAST(m.missing_count AS BIGINT) AS missing_count
