@@ -344,9 +344,12 @@ FROM v GROUP BY npi, last_updated HAVING count(*) >= 2
 """
 
 
+_LOG_DDL = "day date, kind string, path string"
+
+
 def _merge_log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{root}/_applied")
+        return spark.read.schema(_LOG_DDL).parquet(f"{root}/_applied")
     except Exception:
         return None
 
@@ -356,72 +359,120 @@ def last_applied_day(spark: SparkSession, root: str):
     applied = _merge_log(spark, root)
     if applied is None:
         return None
-    row = applied.agg(F.max("day")).first()
-    return row[0]
+    return applied.agg(F.max("day")).first()[0]
 
 
-def current_target(spark: SparkSession, root: str) -> DataFrame | None:
+def _target_parts(spark: SparkSession, root: str):
+    """The newest snapshot of the target and the day runs logged after it.
+
+    Returns ``(snapshot path or None, [run paths])``.  Only the runs since the
+    last compaction are collected: at most ``compact_every`` paths.
+    """
     applied = _merge_log(spark, root)
     if applied is None:
+        return None, []
+    snap = applied.where(F.col("kind") == "snapshot").orderBy(F.col("day").desc()).first()
+    runs = applied.where(F.col("kind") == "run")
+    if snap is not None:
+        runs = runs.where(F.col("day") > F.lit(snap["day"]))
+    paths = [r["path"] for r in runs.select("path").distinct().collect()]
+    return (None if snap is None else snap["path"]), paths
+
+
+def _read_target(spark: SparkSession, schema, snapshot: str | None, runs: list[str]) -> DataFrame | None:
+    parts = ([snapshot] if snapshot else []) + runs
+    if not parts:
         return None
-    row = applied.orderBy(F.col("day").desc()).select("path").first()
-    return None if row is None else spark.read.parquet(row["path"])
+    stored = spark.read.schema(schema).parquet(*parts).select(*schema.fieldNames())
+    # A snapshot alone is already one row per npi; runs still need merging.
+    return stored if not runs else latest_by(stored, ["npi"], VERSION_ORDER)
 
 
-def merge_registry_daily(spark: SparkSession, registry: DataFrame, root: str) -> DataFrame:
+def current_target(spark: SparkSession, root: str, schema) -> DataFrame | None:
+    """The merged target under ``root`` as of the last applied day, or None."""
+    snapshot, runs = _target_parts(spark, root)
+    return _read_target(spark, schema, snapshot, runs)
+
+
+def merge_registry_daily(
+    spark: SparkSession,
+    registry: DataFrame,
+    root: str,
+    compact_every: int = 32,
+    max_days: int | None = None,
+) -> DataFrame:
     """Upsert the registry feed into the prescriber table under ``root``, one arrival day per batch.
 
-    Days are applied in date order, starting after the last day recorded in
-    the ``_applied`` log, so a restart resumes where the previous run
-    stopped.  The feed is first staged once, split into one folder per
-    arrival day, so each batch reads only its own day.  Each batch writes the
-    next full version of the table, keeping per npi the newest version under
-    the profile order, and the version becomes current once its day is
-    logged; re-applying a day changes nothing.  The pending days are
-    collected to schedule the batches: one date per arrival day, a list that
-    grows with the calendar, not with the data.
+    The target is stored log-structured: a compacted snapshot (one row per
+    npi) plus one *run* per applied arrival day.  Reading the target keeps,
+    per npi, the newest version under the profile order across the snapshot
+    and the runs, so applying a day's run is exactly the upsert "insert when
+    absent, replace when newer, else ignore".
+
+    1. The pending part of the feed (days after the last one recorded in the
+       ``_applied`` log) is staged in one job, reduced to the newest version
+       per (arrival day, npi) and split into one folder per day.  Versions a
+       day already outranks internally can never win, so this loses nothing.
+    2. Days are applied in date order; applying a day appends it to the log,
+       which is what makes the day part of the target.  Restarts resume after
+       the last logged day, and a re-applied day changes nothing because the
+       merge keeps the maximum.
+    3. Every ``compact_every`` days, and at the end, the snapshot and the runs
+       since it are merged into a new snapshot folder, logged as such.  So a
+       day costs a write proportional to its own batch, and the whole table
+       is rewritten once per ``compact_every`` days instead of once per day.
+
+    ``max_days`` caps how many pending days this call applies (to catch up in
+    steps); the rest stay pending for the next call.  The list of pending days
+    is collected to schedule the batches: it grows with the calendar, not
+    with the data.
     """
-    applied = _merge_log(spark, root)
-    last, current = None, None
-    if applied is not None:
-        row = applied.orderBy(F.col("day").desc()).first()
-        if row is not None:
-            last, current = row["day"], row["path"]
-    staged = f"{root}/_staged/{uuid.uuid4().hex[:8]}"
+    schema = registry.schema
+    columns = registry.columns
+    log_path = f"{root}/_applied"
+    last = last_applied_day(spark, root)
+    snapshot, runs = _target_parts(spark, root)
+
     feed = registry.withColumn("__day", utc_date("received_at"))
     if last is not None:
         feed = feed.where(F.col("__day") > F.lit(last))
-    feed.write.partitionBy("__day").parquet(staged)
+    staged = f"{root}/_staged/{uuid.uuid4().hex[:8]}"
+    latest_by(feed, ["__day", "npi"], VERSION_ORDER).write.partitionBy("__day").parquet(staged)
     stored = spark.read.schema(feed.schema).parquet(staged)
     days = [r[0] for r in stored.select("__day").distinct().orderBy("__day").collect()]
-    columns = registry.columns
-    log_path = f"{root}/_applied"
+    if max_days is not None:
+        days = days[:max_days]
 
-    def record(day, path):
-        # A day is logged only after its version is complete; versions are
-        # cumulative, so the newest logged day always names a whole table.
-        row = spark.range(1).select(F.lit(day).alias("day"), F.lit(path).alias("path"))
+    def record(day, kind, path):
+        row = spark.createDataFrame([(day, kind, path)], _LOG_DDL)
         row.write.mode("append").parquet(log_path)
 
-    # Log appends run on one background thread (in order) while the next
-    # day's merge runs; all of them finish before the function returns.
+    def compact(day):
+        nonlocal snapshot, runs
+        # A fresh folder per attempt: a compaction redone after a restart
+        # never touches the files of an earlier attempt.
+        path = f"{root}/snapshot-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
+        _read_target(spark, schema, snapshot, runs).write.mode("errorifexists").parquet(path)
+        snapshot, runs = path, []
+        return path
+
+    # Log appends run on one background thread, in order, while the main
+    # thread compacts; a snapshot is logged only after the days it covers
+    # and after its folder is complete.
     with ThreadPoolExecutor(max_workers=1) as logger:
         pending_logs = []
-        for day in days:
-            batch = spark.read.schema(registry.schema).parquet(f"{staged}/__day={day.isoformat()}").select(*columns)
-            if current is not None:
-                batch = spark.read.schema(registry.schema).parquet(current).select(*columns).unionByName(batch)
-            # A fresh folder per attempt: a day re-applied after a restart
-            # never touches the files of an earlier attempt.
-            path = f"{root}/day={day.isoformat()}-{uuid.uuid4().hex[:8]}"
-            latest_by(batch, ["npi"], VERSION_ORDER).write.mode("errorifexists").parquet(path)
-            pending_logs.append(logger.submit(record, day, path))
-            current = path
+        for i, day in enumerate(days):
+            run = f"{staged}/__day={day.isoformat()}"
+            runs.append(run)
+            pending_logs.append(logger.submit(record, day, "run", run))
+            if len(runs) >= compact_every or (i == len(days) - 1 and len(runs) > 1):
+                pending_logs.append(logger.submit(record, day, "snapshot", compact(day)))
         for done in pending_logs:
             done.result()
-    if current is None:
-        return spark.createDataFrame([], registry.schema)
-    return spark.read.parquet(current)
+    target = _read_target(spark, schema, snapshot, runs)
+    if target is None:
+        return spark.createDataFrame([], schema)
+    return target.select(*columns)
 
 
 def merge_registry_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,22 @@ def test_merge_resumes_and_matches_latest_profile(spark):
     assert_same_rows(again.collect(), expected)
 
 
+def test_merge_in_steps_with_compaction_equals_one_pass(spark):
+    # Apply the made-up feed two days per call, compacting after every
+    # second day, as if the job stopped between calls.
+    feed = spark.createDataFrame(ROWS, DDL)
+    expected = latest_prescriber_profile(feed).collect()
+    root = work_path(spark, "merge-steps")
+    applied = []
+    for _ in range(4):
+        result = merge_registry_daily(spark, feed, root, compact_every=2, max_days=2)
+        applied.append(last_applied_day(spark, root))
+    assert applied == [dt.date(2024, 1, 2), dt.date(2024, 1, 4), dt.date(2024, 1, 5), dt.date(2024, 1, 5)]
+    assert_same_rows(result.collect(), expected)
+    once = merge_registry_daily(spark, feed, work_path(spark, "merge-once"), compact_every=1)
+    assert_same_rows(once.collect(), expected)
+
+
 def test_history_does_not_depend_on_bucket_width(spark, odd_dir):
     from rxkit.plans.registry import PRESCRIBER_HISTORY_SCD2_SQL, prescriber_history_scd2
     from rxkit.sources import load_table
