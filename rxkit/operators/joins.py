@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows an explicit broadcast hint may ship to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The count is one small job over ``df`` (use it for dimension-like sides,
+    e.g. a distinct-value index).  Beyond the bound the frame is returned
+    unmarked, so Spark plans a shuffled join, or broadcasts after its own
+    runtime size check under adaptive execution.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
