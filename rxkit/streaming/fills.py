@@ -8,7 +8,7 @@ state and committed output survive restarts and lost executors.
 * ``daily_fill_totals``      tumbling one-day windows on fill time, 7-day allowance
 * ``sliding_drug_volume``    7-day windows sliding daily per drug, 3-day allowance
 * ``prescriber_fill_sessions`` session windows per prescriber closing after a quiet gap
-* ``upsert_fills``           keeps a fill table current with per-batch atomic merges
+* ``upsert_fills``           keeps a fill table current: per-batch runs, periodic compaction
 
 Windowed results are emitted in append mode, once a window is final.  When a
 finite input has been fully read, ``flush_open_windows`` computes the windows
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxkit.functions import normal_key, utc_date
-from rxkit.operators import latest_by
+from rxkit.operators import broadcast_if_small, latest_by
 from rxkit.plans.fills import FILL_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -127,55 +127,107 @@ def flush_open_windows(
     return result.where(F.col(end_col) > F.to_timestamp(F.lit(watermark)))
 
 
-def upsert_fills(target_root: str, view: str) -> Callable[[DataFrame, int], None]:
+_COMMIT_DDL = "batch_id long, kind string, path string"
+
+
+def merge_runs(snapshot: DataFrame | None, runs: DataFrame | None) -> DataFrame | None:
+    """The fill table: per fill id the record with the latest ``received_at``.
+
+    ``snapshot`` holds one row per fill id; ``runs`` are later batches.  Only
+    the fill ids present in the runs are re-decided: snapshot rows of other
+    ids pass through an anti join, the rest are merged with the runs.  The
+    runs' ids are broadcast when their count is bounded, so the large
+    snapshot is neither shuffled nor sorted.
+    """
+    if runs is None:
+        return snapshot
+    if snapshot is None:
+        return latest_by(runs, ["fill_id"], ["received_at"])
+    keys = broadcast_if_small(runs.select("fill_id").distinct())
+    untouched = snapshot.join(keys, "fill_id", "left_anti")
+    touched = runs.unionByName(snapshot.join(keys, "fill_id", "left_semi"))
+    return untouched.unionByName(latest_by(touched, ["fill_id"], ["received_at"]))
+
+
+def _commit_log(spark: SparkSession, commits: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_COMMIT_DDL).parquet(commits)
+    except Exception:
+        return None
+
+
+def _table_parts(spark: SparkSession, commits: str, upto: int) -> tuple[str | None, list[str]]:
+    """The newest snapshot committed at or before batch ``upto`` and the runs after it."""
+    log_df = _commit_log(spark, commits)
+    if log_df is None:
+        return None, []
+    log_df = log_df.where(F.col("batch_id") <= upto)
+    snap = log_df.where(F.col("kind") == "snapshot").orderBy(F.col("batch_id").desc()).first()
+    runs = log_df.where(F.col("kind") == "run")
+    if snap is not None:
+        runs = runs.where(F.col("batch_id") > F.lit(snap["batch_id"]))
+    # At most ``compact_every`` batches (and their retried attempts).
+    paths = sorted(r["path"] for r in runs.select("path").distinct().collect())
+    return (None if snap is None else snap["path"]), paths
+
+
+def _read_table(spark: SparkSession, snapshot: str | None, runs: list[str]) -> DataFrame | None:
+    snap_df = spark.read.parquet(snapshot).select(*FILL_COLUMNS) if snapshot else None
+    runs_df = spark.read.parquet(*runs).select(*FILL_COLUMNS) if runs else None
+    return merge_runs(snap_df, runs_df)
+
+
+def upsert_fills(target_root: str, view: str, compact_every: int = 8) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function keeping a current fill table under ``target_root``.
 
-    Each micro-batch builds the next version of the table from the previous
-    committed version plus the batch (latest ``received_at`` per fill wins,
-    deletion records stay as tombstones so a late copy cannot revive a fill)
-    and writes it to a new folder named by the batch id.  A version is committed
-    by appending its batch id to a small commit log after its files are
-    complete; the view ``view`` then switches to it in one statement.  A
-    batch re-run after a restart rebuilds the same version from the same
-    inputs, so applying it twice changes nothing.
+    The table is stored as a snapshot plus one *run* per micro-batch.  A batch
+    writes only its own records, reduced to the latest per fill id, to a new
+    run folder and commits it by appending its batch id to a small commit
+    log.  Every ``compact_every`` batches the snapshot and the runs since it
+    are merged into a new snapshot (see ``merge_runs``), committed the same
+    way.  So a micro-batch costs a write proportional to the batch, and the
+    whole table is rewritten once per ``compact_every`` batches.  Deletion
+    records stay as tombstones, so a late copy cannot revive a deleted fill.
+
+    A batch re-run after a restart writes a fresh folder with the same
+    records; merging keeps the latest record per fill, so applying a batch
+    twice changes nothing.  After every batch the global temporary view
+    ``global_temp.<view>`` shows the current table of this application;
+    other applications read it with ``current_fill_table``.
     """
     commits = f"{target_root}/_commits"
 
+    def commit(spark: SparkSession, batch_id: int, kind: str, path: str) -> None:
+        spark.createDataFrame([(batch_id, kind, path)], _COMMIT_DDL).write.mode("append").parquet(commits)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _last_commit(spark, commits, before=batch_id)
-        incoming = batch.select(*FILL_COLUMNS)
-        if previous is not None:
-            incoming = spark.read.parquet(previous).select(*FILL_COLUMNS).unionByName(incoming)
-        current = latest_by(incoming, ["fill_id"], ["received_at"])
+        snapshot, runs = _table_parts(spark, commits, upto=batch_id - 1)
         # A fresh folder per attempt, so a batch re-run after a restart never
         # touches the files of an earlier attempt.
-        path = f"{target_root}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        current.write.mode("errorifexists").parquet(path)
-        spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode("append").parquet(commits)
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}` WHERE record_type <> 'D'"
-        )
-        log.info("fill table at batch %d: %s", batch_id, path)
+        run = f"{target_root}/run-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        latest_by(batch.select(*FILL_COLUMNS), ["fill_id"], ["received_at"]).write.mode("errorifexists").parquet(run)
+        commit(spark, batch_id, "run", run)
+        runs = runs + [run]
+        if len(runs) >= compact_every:
+            path = f"{target_root}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            _read_table(spark, snapshot, runs).write.mode("errorifexists").parquet(path)
+            commit(spark, batch_id, "snapshot", path)
+            snapshot, runs = path, []
+        table = _read_table(spark, snapshot, runs)
+        table.where(F.col("record_type") != "D").createOrReplaceGlobalTempView(view)
+        log.info("fill table at batch %d: snapshot %s and %d runs", batch_id, snapshot, len(runs))
 
     return apply
 
 
-def _last_commit(spark: SparkSession, commits: str, before: int) -> str | None:
-    try:
-        log_df = spark.read.parquet(commits)
-    except Exception:
-        return None
-    row = log_df.where(F.col("batch_id") < before).orderBy(F.col("batch_id").desc()).select("path").first()
-    return None if row is None else row["path"]
-
-
 def current_fill_table(spark: SparkSession, target_root: str) -> DataFrame:
-    """The latest committed fill table (deleted fills left out)."""
-    path = _last_commit(spark, f"{target_root}/_commits", before=2**62)
-    if path is None:
+    """The fill table as of the last committed batch (deleted fills left out)."""
+    snapshot, runs = _table_parts(spark, f"{target_root}/_commits", upto=2**62)
+    table = _read_table(spark, snapshot, runs)
+    if table is None:
         raise ValueError(f"no committed fill table under {target_root}")
-    return spark.read.parquet(path).where(F.col("record_type") != "D")
+    return table.where(F.col("record_type") != "D")
 
 
 def start_upsert(stream: DataFrame, target_root: str, checkpoint: str, view: str | None = None) -> StreamingQuery:
