@@ -17,7 +17,7 @@ from rxkit.operators.frames import (
     select_columns,
 )
 from rxkit.operators.joins import broadcast_if_small
-from rxkit.operators.latest import exact_distinct, latest_by
+from rxkit.operators.latest import exact_distinct, latest_by, merge_latest
 from rxkit.operators.ranking import dense_rank_within, preview, top_k_per_group
 
 __all__ = [
@@ -32,6 +32,7 @@ __all__ = [
     "group_count_distinct",
     "impute_mean",
     "latest_by",
+    "merge_latest",
     "missing_counts",
     "preview",
     "profile_columns",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxkit.functions import as_col
+from rxkit.operators.joins import broadcast_if_small
 
 
 def exact_distinct(df: DataFrame) -> DataFrame:
@@ -36,3 +37,24 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     )
     best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
     return best.select(*keys, *[F.col(f"__best.__row.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def merge_latest(
+    table: DataFrame | None, changes: DataFrame | None, keys: Sequence[str], order: Sequence[str | Column]
+) -> DataFrame | None:
+    """Upsert ``changes`` into ``table`` (one row per key), keeping the row greatest by ``order``.
+
+    Only keys present in ``changes`` are re-decided: rows of ``table`` with
+    other keys pass through an anti join, the rest are merged with the
+    changes by ``latest_by``.  The changes' keys are broadcast when their
+    count is bounded, so a large table is neither shuffled nor sorted.
+    Either side may be None (absent).  Key columns must not be NULL.
+    """
+    if changes is None:
+        return table
+    if table is None:
+        return latest_by(changes, keys, order)
+    changed = broadcast_if_small(changes.select(*keys).distinct())
+    untouched = table.join(changed, list(keys), "left_anti")
+    touched = changes.unionByName(table.join(changed, list(keys), "left_semi"))
+    return untouched.unionByName(latest_by(touched, keys, order))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxkit.functions import utc_date, utc_month
-from rxkit.operators import latest_by
+from rxkit.operators import latest_by, merge_latest
 from rxkit.plans.cleaning import load_clean_claims, with_clean_claims
 from rxkit.sources import load_table
 
@@ -380,12 +380,11 @@ def _target_parts(spark: SparkSession, root: str):
 
 
 def _read_target(spark: SparkSession, schema, snapshot: str | None, runs: list[str]) -> DataFrame | None:
-    parts = ([snapshot] if snapshot else []) + runs
-    if not parts:
-        return None
-    stored = spark.read.schema(schema).parquet(*parts).select(*schema.fieldNames())
-    # A snapshot alone is already one row per npi; runs still need merging.
-    return stored if not runs else latest_by(stored, ["npi"], VERSION_ORDER)
+    def read(*paths):
+        return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames()) if paths else None
+
+    snap_df = read(snapshot) if snapshot else None
+    return merge_latest(snap_df, read(*runs), ["npi"], VERSION_ORDER)
 
 
 def current_target(spark: SparkSession, root: str, schema) -> DataFrame | None:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxkit.functions import normal_key, utc_date
-from rxkit.operators import broadcast_if_small, latest_by
+from rxkit.operators import latest_by, merge_latest
 from rxkit.plans.fills import FILL_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -130,25 +130,6 @@ def flush_open_windows(
 _COMMIT_DDL = "batch_id long, kind string, path string"
 
 
-def merge_runs(snapshot: DataFrame | None, runs: DataFrame | None) -> DataFrame | None:
-    """The fill table: per fill id the record with the latest ``received_at``.
-
-    ``snapshot`` holds one row per fill id; ``runs`` are later batches.  Only
-    the fill ids present in the runs are re-decided: snapshot rows of other
-    ids pass through an anti join, the rest are merged with the runs.  The
-    runs' ids are broadcast when their count is bounded, so the large
-    snapshot is neither shuffled nor sorted.
-    """
-    if runs is None:
-        return snapshot
-    if snapshot is None:
-        return latest_by(runs, ["fill_id"], ["received_at"])
-    keys = broadcast_if_small(runs.select("fill_id").distinct())
-    untouched = snapshot.join(keys, "fill_id", "left_anti")
-    touched = runs.unionByName(snapshot.join(keys, "fill_id", "left_semi"))
-    return untouched.unionByName(latest_by(touched, ["fill_id"], ["received_at"]))
-
-
 def _commit_log(spark: SparkSession, commits: str) -> DataFrame | None:
     try:
         return spark.read.schema(_COMMIT_DDL).parquet(commits)
@@ -174,7 +155,7 @@ def _table_parts(spark: SparkSession, commits: str, upto: int) -> tuple[str | No
 def _read_table(spark: SparkSession, snapshot: str | None, runs: list[str]) -> DataFrame | None:
     snap_df = spark.read.parquet(snapshot).select(*FILL_COLUMNS) if snapshot else None
     runs_df = spark.read.parquet(*runs).select(*FILL_COLUMNS) if runs else None
-    return merge_runs(snap_df, runs_df)
+    return merge_latest(snap_df, runs_df, ["fill_id"], ["received_at"])
 
 
 def upsert_fills(target_root: str, view: str, compact_every: int = 8) -> Callable[[DataFrame, int], None]:
@@ -184,7 +165,7 @@ def upsert_fills(target_root: str, view: str, compact_every: int = 8) -> Callabl
     writes only its own records, reduced to the latest per fill id, to a new
     run folder and commits it by appending its batch id to a small commit
     log.  Every ``compact_every`` batches the snapshot and the runs since it
-    are merged into a new snapshot (see ``merge_runs``), committed the same
+    are merged into a new snapshot (see ``merge_latest``), committed the same
     way.  So a micro-batch costs a write proportional to the batch, and the
     whole table is rewritten once per ``compact_every`` batches.  Deletion
     records stay as tombstones, so a late copy cannot revive a deleted fill.

@@ -137,3 +137,22 @@ def test_broadcast_if_small_marks_only_bounded_sides(spark):
         assert hinted.count() == plain.count() == 10
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+_ROWS = st.lists(
+    st.tuples(st.integers(0, 6), st.one_of(st.none(), st.integers(0, 4)), st.sampled_from(["a", "b", None])),
+    max_size=25,
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(_ROWS, _ROWS)
+def test_merge_latest_equals_latest_of_the_union(spark, old, new):
+    from rxkit.operators import merge_latest
+
+    ddl = "k int, t int, v string"
+    a, b = spark.createDataFrame(old, ddl), spark.createDataFrame(new, ddl)
+    merged = merge_latest(latest_by(a, ["k"], ["t"]), b, ["k"], ["t"])
+    expected = latest_by(a.unionByName(b), ["k"], ["t"]).collect()
+    key = lambda r: tuple((x is None, x) for x in r)
+    assert sorted(merged.collect(), key=key) == sorted(expected, key=key)
