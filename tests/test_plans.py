@@ -1,5 +1,7 @@
 """Physical plans: pushed filters, pruned scans, partial top-k and no Python in hot paths."""
 
+from pyspark.sql import functions as F
+
 from rxkit.plans import claims, cleaning, fills, registry, reports
 
 
@@ -37,3 +39,17 @@ def test_city_report_reads_only_needed_columns(spark, sf001):
     assert len(schemas) == 2
     for line in schemas:
         assert "total_drug_cost" not in line and "lat:" not in line
+
+
+def test_merge_latest_keeps_the_table_side_unshuffled(spark):
+    from rxkit.operators import merge_latest
+    from rxkit.sinks import work_path
+
+    root = work_path(spark, "merge-plan")
+    spark.range(5000).select(F.col("id").alias("k"), F.lit(1).alias("t")).write.parquet(f"{root}/table")
+    spark.range(0, 10000, 50).select(F.col("id").alias("k"), F.lit(2).alias("t")).write.parquet(f"{root}/changes")
+    merged = merge_latest(spark.read.parquet(f"{root}/table"), spark.read.parquet(f"{root}/changes"), ["k"], ["t"])
+    text = _plan(merged)
+    assert "LeftAnti" in text and "LeftSemi" in text
+    assert text.count("BroadcastHashJoin") == 2
+    assert merged.count() == 5000 + 100
