@@ -436,7 +436,11 @@ def merge_registry_daily(
     if last is not None:
         feed = feed.where(F.col("__day") > F.lit(last))
     staged = f"{root}/_staged/{uuid.uuid4().hex[:8]}"
-    latest_by(feed, ["__day", "npi"], VERSION_ORDER).write.partitionBy("__day").parquet(staged)
+    # Range partitioning by (day, npi) before the partitioned write keeps the
+    # file count near tasks + days (not tasks x days) and still splits a day
+    # holding a large share of the feed over several tasks.
+    reduced = latest_by(feed, ["__day", "npi"], VERSION_ORDER)
+    reduced.repartitionByRange("__day", "npi").write.partitionBy("__day").parquet(staged)
     stored = spark.read.schema(feed.schema).parquet(staged)
     days = [r[0] for r in stored.select("__day").distinct().orderBy("__day").collect()]
     if max_days is not None:
