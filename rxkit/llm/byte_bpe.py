@@ -34,17 +34,21 @@ class RankQueue:
     """Lists of positions by merge rank; the lowest rank comes first."""
 
     def __init__(self):
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self.words: dict[int, int] = {}  # bit b of word w: the bucket of rank 256 * w + b is in use
         self.top = 0  # bit w: words[w] has a bit set
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
-        for rank, position in zip(ranks.tolist(), positions.tolist(), strict=True):
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        edges = [*starts.tolist(), len(ranks)]
+        for rank, a, b in zip(ranks[starts].tolist(), edges, edges[1:], strict=False):
             bucket = self.buckets.get(rank)
             if bucket is not None:
-                bucket.append(position)
+                bucket.append(positions[a:b])
                 continue
-            self.buckets[rank] = [position]
+            self.buckets[rank] = [positions[a:b]]
             word = rank >> 8
             self.words[word] = self.words.get(word, 0) | 1 << (rank & 255)
             self.top |= 1 << word
@@ -57,14 +61,14 @@ class RankQueue:
         self.words[word] = bits & (bits - 1)
         if not self.words[word]:
             self.top &= self.top - 1
-        return rank, np.unique(np.array(self.buckets.pop(rank)))
+        return rank, np.unique(np.concatenate(self.buckets.pop(rank)))
 
 
 class Merges:
     """The merge table of a vocabulary: which two tokens make which third one."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)])
+        self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         made = {
             ranks[token[:i]] << 32 | ranks[token[i:]]: rank
             for token, rank in ranks.items()
@@ -72,13 +76,13 @@ class Merges:
             if token[:i] in ranks and token[i:] in ranks
         }
         self.pairs = np.array(sorted(made), np.int64)
-        self.made = np.array([made[p] for p in self.pairs.tolist()], np.int64)
+        self.made = np.array([made[p] for p in self.pairs.tolist()], np.int32)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank at which each pair merges, -1 for none; a wall is the token -1."""
-        pairs = np.where((left < 0) | (right < 0), -1, left << 32 | right)
+        pairs = np.where((left < 0) | (right < 0), -1, left.astype(np.int64) << 32 | right)
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pairs, self.made[at], -1)
+        return np.where(self.pairs[at] == pairs, self.made[at], np.int32(-1))
 
     def encode(self, pieces: list[bytes], one_by_one: bool = False) -> list[bytes]:
         """The ids of each pre-token, packed as little-endian 32-bit integers.
@@ -92,8 +96,8 @@ class Merges:
         walls = np.cumsum([len(p) + 1 for p in pieces]) - 1
         token[walls] = -1
         n = len(token)
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
-        pair = np.append(self.ranks(token[:-1], token[1:]), -1)
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
+        pair = np.append(self.ranks(token[:-1], token[1:]), np.int32(-1))
         gone = np.zeros(n, bool)
         queue, disputed = RankQueue(), []
         start = np.flatnonzero(pair >= 0)
@@ -138,7 +142,7 @@ class Merges:
 class ByteBpe:
     """Encoder and decoder for a rank file (base64 token and rank on each line)."""
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, remembered: int = 1_000_000):
+    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, remembered: int = 600_000):
         import regex
 
         with open(path, "rb") as f:
@@ -146,36 +150,52 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.merges = Merges(ranks)
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}  # ids of the parts of texts met so far
+        self.after_space: dict[str, bytes] = {}  # ids of a space and the word behind it
         self._split = regex.compile(pattern).findall
         self._chunks = regex.compile(r"\s*\S+|\s+$").findall
 
-    def _parts(self, text: str) -> list[str]:
-        """Cuts a text where no pre-token can reach over.
-
-        That is in front of a space that follows something else.  Runs of spaces
-        belong to one pre-token or two; such texts are cut in front of all white
-        space instead.
-        """
-        if "  " in text:
-            return self._chunks(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + part for part in rest]]
+    def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
+        """The ids of each part, whose distinct pre-tokens are merged together."""
+        encoded = {}
+        for at in range(0, len(parts), 250_000):  # bounds the memory that the linked lists take
+            group = parts[at : at + 250_000]
+            split = list(map(self._split, group))
+            pieces = list({piece for each in split for piece in each})
+            ids = dict(zip(pieces, self.merges.encode([p.encode() for p in pieces]), strict=True)) if pieces else {}
+            encoded.update((part, b"".join(map(ids.__getitem__, each))) for part, each in zip(group, split, strict=True))
+        return encoded
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.remembered:
-            self.known = {}
-        parts = [self._parts(text) for text in texts]
-        new = list({part for each in parts for part in each if part not in self.known})
-        split = [[p.encode() for p in self._split(part)] for part in new]
-        pieces = list({piece for each in split for piece in each})
-        ids = dict(zip(pieces, self.merges.encode(pieces), strict=True)) if pieces else {}
-        self.known.update((part, b"".join([ids[p] for p in each])) for part, each in zip(new, split, strict=True))
-        encoded = [b"".join(map(self.known.__getitem__, each)) for each in parts]
-        for part in new:
-            if len(part) > 64:  # long parts hardly come again
-                del self.known[part]
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        No pre-token reaches over a space that follows something else, so texts are
+        cut in front of such spaces, and each distinct part is encoded once.  Runs of
+        spaces belong to one pre-token or two; texts with such runs are cut in front
+        of all white space instead.
+        """
+        if len(self.after_space) > self.remembered:
+            self.after_space = {}
+        words, others = set(), set()
+        for text in texts:
+            if "  " in text:
+                others.update(self._chunks(text))
+            else:
+                first, *rest = text.split(" ")
+                others.add(first)
+                words.update(rest)
+        words.difference_update(self.after_space)
+        new = self._encode_parts([" " + word for word in words] + list(others))
+        self.after_space.update((word, new[" " + word]) for word in words)
+        encoded = []
+        for text in texts:
+            if "  " in text:
+                encoded.append(b"".join(map(new.__getitem__, self._chunks(text))))
+            else:
+                first, *rest = text.split(" ")
+                encoded.append(new[first] + b"".join(map(self.after_space.__getitem__, rest)))
+        for word in words:
+            if len(word) > 64:  # long words hardly come again
+                del self.after_space[word]
         return encoded
 
     def decode(self, ids: bytes) -> bytes:
