@@ -208,25 +208,30 @@ def byte_bpe(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, ids``: the token ids of every text, packed as little-endian 32-bit integers."""
+def encode_documents(docs: DataFrame, ranks_path: str, decode: bool = False) -> DataFrame:
+    """``doc_id, ids``: the token ids of every text, packed as little-endian 32-bit integers.
+
+    With ``decode`` there is a third column, ``decoded``: the bytes that the ids
+    stand for, to verify them where they are made.
+    """
 
     def encode(batch):
         bpe = byte_bpe(ranks_path)
-        yield {"doc_id": batch.column("doc_id"), "ids": bpe.encode([t or "" for t in batch.column("text").to_pylist()])}
+        ids = bpe.encode([t or "" for t in batch.column("text").to_pylist()])
+        yield {"doc_id": batch.column("doc_id"), "ids": ids} | ({"decoded": [bpe.decode(i) for i in ids]} if decode else {})
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), encode, "doc_id long, ids binary")
+    schema = "doc_id long, ids binary" + ", decoded binary" * decode
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, ids, decoded``: the bytes that packed ids stand for."""
+    """``doc_id, decoded``: the bytes that packed ids stand for."""
 
     def decode(batch):
         bpe = byte_bpe(ranks_path)
-        ids = batch.column("ids")
-        yield {"doc_id": batch.column("doc_id"), "ids": ids, "decoded": [bpe.decode(i.as_py()) for i in ids]}
+        yield {"doc_id": batch.column("doc_id"), "decoded": [bpe.decode(i.as_py()) for i in batch.column("ids")]}
 
-    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, ids binary, decoded binary")
+    return map_batches(encoded.select("doc_id", "ids"), decode, "doc_id long, decoded binary")
 
 
 def byte_bpe_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +241,7 @@ def byte_bpe_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     which an export can be verified without storing it.
     """
     path = tokenizer_file("byte_bpe_50k.tiktoken")
-    both = decode_documents(encode_documents(load_table(spark, data_dir, "documents"), path), path)
+    both = encode_documents(load_table(spark, data_dir, "documents"), path, decode=True)
     return both.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
