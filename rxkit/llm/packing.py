@@ -117,12 +117,12 @@ def place(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         if length == size:
             sequence[i], used = used, used + 1
             continue
-        # A sequence with g places free becomes one with g - length: the change of the sum, halved.
-        change = np.where(count[length:] > 0, 1 - count[length:], size + used + 1)
-        change[1:] += count[1 : size - length + 1]
+        # One sequence less with gap g, and one more with g - length unless that is full.
+        change = np.where(count[length:] > 0, 1 - 2 * count[length:], 2 * size + 2 * used + 2)
+        change[1:] += 2 * count[1 : size - length + 1] + 1
         best = int(change.argmin())
-        # A new sequence adds one to the count of its own gap; it is the last choice among equals.
-        if count[length + best] and change[best] <= count[size - length]:
+        # A new sequence adds one to the count of its own gap.
+        if count[length + best] and change[best] <= 2 * count[size - length] + 1:
             gap = length + best
             count[gap] -= 1
             sequence[i] = open_at[gap].pop()
