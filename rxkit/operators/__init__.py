@@ -16,13 +16,11 @@ from rxkit.operators.frames import (
     rename_columns,
     select_columns,
 )
-from rxkit.operators.joins import broadcast_if_small
 from rxkit.operators.latest import exact_distinct, latest_by, merge_latest
 from rxkit.operators.ranking import dense_rank_within, preview, top_k_per_group
 
 __all__ = [
     "add_constant",
-    "broadcast_if_small",
     "dense_rank_within",
     "drop_missing",
     "exact_distinct",

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxkit.functions import as_col
-from rxkit.operators.joins import broadcast_if_small
 
 
 def exact_distinct(df: DataFrame) -> DataFrame:
@@ -23,8 +22,8 @@ def exact_distinct(df: DataFrame) -> DataFrame:
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row greatest by ``order`` (ascending sort keys).
 
-    Implemented as ``max(struct(order..., row...))`` per key, a hash aggregate
-    that merges partially before the shuffle; no sort and no window, so a key
+    Implemented as ``max(struct(order..., row...))`` per key, a sort-based
+    aggregate that merges partially before the shuffle; no window, so a key
     holding a third of all rows still costs one row per map task.  Within the
     struct, NULL compares lowest.  Ties on every ``order`` field are broken by
     the remaining columns, so the result is deterministic.
@@ -46,15 +45,15 @@ def merge_latest(
 
     Only keys present in ``changes`` are re-decided: rows of ``table`` with
     other keys pass through an anti join, the rest are merged with the
-    changes by ``latest_by``.  The changes' keys are broadcast when their
-    count is bounded, so a large table is neither shuffled nor sorted.
+    changes by ``latest_by``.  Spark broadcasts the changes' keys when they are
+    small; then a large table is neither shuffled nor sorted.
     Either side may be None (absent).  Key columns must not be NULL.
     """
     if changes is None:
         return table
     if table is None:
         return latest_by(changes, keys, order)
-    changed = broadcast_if_small(changes.select(*keys).distinct())
+    changed = changes.select(*keys).distinct()
     untouched = table.join(changed, list(keys), "left_anti")
     touched = changes.unionByName(table.join(changed, list(keys), "left_semi"))
     return untouched.unionByName(latest_by(touched, keys, order))

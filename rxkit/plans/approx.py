@@ -44,11 +44,12 @@ def approx_top_drugs(claims: DataFrame, min_share: float = 0.01) -> DataFrame:
 def sample_claims_by_state(claims: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Bernoulli sample of each state's rows with probability ``fraction``.
 
-    Every row is kept independently, so each state's sample size is
-    binomial around ``fraction * n``; a fixed seed over the same input files
-    gives the same sample.
+    A row is kept by a seeded hash of its columns, so each state's sample size is
+    binomial around ``fraction * n``, and the same rows give the same sample however
+    they are split over files and tasks.  Exact copies stay or go together.
     """
-    picked = claims.where(F.rand(seed) < F.lit(fraction))
+    share = F.pmod(F.xxhash64(F.lit(seed), *claims.columns), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    picked = claims.where(share < F.lit(fraction))
     return picked.select("presc_id", "presc_state", "drug_name", "tx_cnt")
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -350,7 +351,9 @@ _LOG_DDL = "day date, kind string, path string"
 def _merge_log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(_LOG_DDL).parquet(f"{root}/_applied")
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

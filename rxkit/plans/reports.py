@@ -142,7 +142,7 @@ def export_csv_report(df: DataFrame, path: str, max_files: int = 5) -> str:
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
 
 
 def export_and_keep(report: DataFrame, path: str) -> DataFrame:

@@ -48,7 +48,7 @@ def write_files(
         writer = writer.option("compression", codec)
     if fmt == "csv":
         # Keep leading and trailing spaces of text values as they are.
-        writer = writer.option("header", header).option("ignoreLeadingWhiteSpace", False)
+        writer = writer.option("header", header).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
         writer = writer.option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

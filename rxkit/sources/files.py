@@ -46,9 +46,15 @@ CLAIM_SCHEMA = StructType(
 
 # CSV files may be plain or gzip-compressed; a plain "*.csv" glob would skip
 # the compressed ones.
-CSV_GLOB = "*.{csv,csv.gz}"
-
-_GLOBS = {"parquet": "*.parquet", "csv": CSV_GLOB, "orc": "*.orc", "json": "*.{json,json.gz}"}
+# Endings count in any case.
+CSV_GLOB = "*.{[cC][sS][vV],[cC][sS][vV].[gG][zZ]}"
+
+_GLOBS = {
+    "parquet": "*.[pP][aA][rR][qQ][uU][eE][tT]",
+    "csv": CSV_GLOB,
+    "orc": "*.[oO][rR][cC]",
+    "json": "*.{[jJ][sS][oO][nN],[jJ][sS][oO][nN].[gG][zZ]}",
+}
 
 _SUFFIX_FORMATS = {
     ".parquet": "parquet",
@@ -76,7 +82,7 @@ def scan_csv(
     infer_schema: bool = False,
 ) -> DataFrame:
     """Read CSV with a header.  A declared schema skips the inference pass."""
-    reader = spark.read.option("header", header).option("pathGlobFilter", CSV_GLOB)
+    reader = spark.read.option("header", header).option("escape", '"').option("pathGlobFilter", CSV_GLOB)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -131,8 +137,11 @@ def load_folder(
     reader = spark.read.format(fmt)
     if not _is_single_file(folder, fmt):
         reader = reader.option("pathGlobFilter", _GLOBS[fmt])
+        listing = spark.read.format("binaryFile").option("pathGlobFilter", _GLOBS[fmt])
+        if schema is not None and listing.load(folder).select("path").isEmpty():
+            raise FolderFormatError(f"no {fmt} file in {folder}")  # with a schema, Spark would return no rows
     if fmt == "csv":
-        reader = reader.option("header", header).option("mode", "FAILFAST")
+        reader = reader.option("header", header).option("escape", '"').option("mode", "FAILFAST")
         if schema is None:
             reader = reader.option("inferSchema", True)
     if schema is not None:

@@ -18,6 +18,7 @@ def claim_file_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     reader = (
         spark.readStream.schema(CLAIM_SCHEMA)
         .option("header", True)
+        .option("escape", '"')
         .option("pathGlobFilter", CSV_GLOB)
         .option("mode", "FAILFAST")
     )

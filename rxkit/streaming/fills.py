@@ -21,8 +21,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,10 +73,12 @@ def prescriber_fill_sessions(fills: DataFrame, gap: str = "24 hours", allowance:
         F.count(F.lit(1)).alias("fills"),
         F.approx_count_distinct(normal_key("drug_name")).alias("drugs"),
         F.sum("drug_cost").alias("cost"),
+        F.max("fill_ts").alias("last_fill"),
     )
-    return agg.select(
-        "npi", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "fills", "drugs", "cost"
-    )
+    # The end is taken from the last fill: a filter on the window itself would reach
+    # the single fills before they are merged into sessions, and cut sessions short.
+    end = (F.col("last_fill") + F.expr(f"INTERVAL '{gap}'")).alias("session_end")
+    return agg.select("npi", F.col("s.start").alias("session_start"), end, "fills", "drugs", "cost")
 
 
 def run_to_parquet(
@@ -114,17 +117,25 @@ def flush_open_windows(
     compute: Callable[[DataFrame], DataFrame],
     end_col: str,
     watermark: str | None,
+    emitted: DataFrame | None = None,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Windows of a finite input that the watermark left open, computed in batch.
 
     ``compute`` is the same transformation the stream applies; on a batch
     DataFrame ``withWatermark`` is a no-op, so every record is counted.
-    Only windows ending after ``watermark`` are returned.
+    Only windows ending after ``watermark`` are returned, and none whose ``keys``
+    the stream has already ``emitted``: a restart without new data reports no
+    watermark, and must not return a window twice.
     """
     result = compute(batch_input)
-    if watermark is None:
-        return result
-    return result.where(F.col(end_col) > F.to_timestamp(F.lit(watermark)))
+    if watermark is not None:
+        result = result.where(F.col(end_col) > F.to_timestamp(F.lit(watermark)))
+    if emitted is not None:
+        done = emitted.select([F.col(k).alias(f"__{k}") for k in keys]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+        result = result.join(done, same, "left_anti")
+    return result
 
 
 _COMMIT_DDL = "batch_id long, kind string, path string"
@@ -133,7 +144,9 @@ _COMMIT_DDL = "batch_id long, kind string, path string"
 def _commit_log(spark: SparkSession, commits: str) -> DataFrame | None:
     try:
         return spark.read.schema(_COMMIT_DDL).parquet(commits)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -9,7 +9,7 @@ from rxkit.plans.fills import fills_current_state
 from rxkit.sinks import work_path
 from rxkit.streaming.fills import current_fill_table, upsert_fills
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 DDL = (
     "fill_id bigint, record_type string, npi bigint, drug_name string, fill_ts timestamp, received_at timestamp,"

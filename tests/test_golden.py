@@ -6,7 +6,7 @@ Every name, city and number below is made up for the test.
 from rxkit.plans.cleaning import clean_cities, clean_claims
 from rxkit.plans.reports import city_report, top_prescribers
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 CITY_DDL = "city string, state_id string, state_name string, county_name string, population int, zips string"
 CITY_ROWS = [

@@ -17,7 +17,7 @@ from rxkit.sinks import work_path, write_files
 from rxkit.sinks.catalog import JdbcWriteError, save_partitioned_table, write_jdbc
 from rxkit.sources import CLAIM_SCHEMA, FolderFormatError, load_folder, load_table
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 
 def test_load_folder_reads_every_file_and_checks_formats(spark, sf001):

@@ -122,23 +122,6 @@ def test_report_does_not_depend_on_input_partitioning(spark, sf001):
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
 
 
-def test_broadcast_if_small_marks_only_bounded_sides(spark):
-    from rxkit.operators import broadcast_if_small
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big.join(broadcast_if_small(small, max_rows=10), "k")
-        plain = big.join(broadcast_if_small(small, max_rows=9), "k")
-        assert "Broadcast" in hinted._jdf.queryExecution().executedPlan().toString()
-        assert "Broadcast" not in plain._jdf.queryExecution().executedPlan().toString()
-        assert hinted.count() == plain.count() == 10
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-
-
 _ROWS = st.lists(
     st.tuples(st.integers(0, 6), st.one_of(st.none(), st.integers(0, 4)), st.sampled_from(["a", "b", None])),
     max_size=25,

@@ -8,7 +8,7 @@ import datetime as dt
 from rxkit.plans.registry import last_applied_day, latest_prescriber_profile, merge_registry_daily
 from rxkit.sinks import work_path
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 DDL = (
     "npi bigint, entity_type string, last_org_name string, first_name string, credential string, gender string,"
@@ -70,7 +70,7 @@ def test_history_does_not_depend_on_bucket_width(spark, odd_dir):
     from rxkit.plans.registry import PRESCRIBER_HISTORY_SCD2_SQL, prescriber_history_scd2
     from rxkit.sources import load_table
 
-    from conftest import duckdb_rows
+    from table_checks import duckdb_rows
 
     expected = duckdb_rows(odd_dir, PRESCRIBER_HISTORY_SCD2_SQL)
     registry = load_table(spark, odd_dir, "presc_registry")
