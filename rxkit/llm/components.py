@@ -34,18 +34,18 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         return moved.where("a > b").distinct()
 
+    def state(edges: DataFrame) -> tuple:
+        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
     edges = (
         links.where("a <> b")
         .select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b"))
         .distinct()
     )
-    edges = stored(spark, edges, "links")
-    seen = None
-    while True:
+    edges, before, after = stored(spark, edges, "links"), None, None
+    while after is None or after != before:
+        before = after or state(edges)
         edges = stored(spark, star(star(edges, True), False), "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
+        after = state(edges)
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

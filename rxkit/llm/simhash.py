@@ -13,8 +13,8 @@ missed, and about half of all bits must agree for two to meet.
 
 Only distinct fingerprints are compared.  A bucket with too many of them is cut by
 more bits: its open positions fall into ``radius + 1`` parts, of which close pairs
-agree in at least one.  In a bucket the members hang on to each other as a tree;
-pairs are compared there and never written.
+agree in at least one.  In a bucket all members that close pairs connect are linked
+to the smallest one of them; pairs are compared there and never written.
 
 Defined results for odd input: texts without words (null ones, too) have the
 fingerprint zero and are linked like any other; repeated rows get the same
@@ -82,27 +82,29 @@ def _finer(mask: int, radius: int) -> list[int]:
     return [_signed(mask | sum(1 << i for i in free[part :: radius + 1])) for part in range(radius + 1)]
 
 
-def tree(bits: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links (as two arrays of places) that connect what pairs within ``radius`` connect."""
+def stars(bits: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links (as two arrays of places) from the first member of each group to its others.
+
+    A group is what pairs within ``radius`` connect.
+    """
     left = np.arange(len(bits))
-    child, parent = [], []
+    member, first = [], []
     while left.size:
-        todo, left = [left[0]], left[1:]
+        root, todo, left = left[0], [left[0]], left[1:]
         while todo and left.size:
-            at = todo.pop()
-            near = np.bitwise_count(bits[left] ^ bits[at]) <= radius
+            near = np.bitwise_count(bits[left] ^ bits[todo.pop()]) <= radius
             found, left = left[near], left[~near]
             todo.extend(found)
-            child.extend(found)
-            parent.extend(repeat(at, found.size))
-    return np.array(child, np.int64), np.array(parent, np.int64)
+            member.extend(found)
+            first.extend(repeat(root, found.size))
+    return np.array(member, np.int64), np.array(first, np.int64)
 
 
 def link_fingerprints(nodes: DataFrame, radius: int = 3, bucket_limit: int = 2048) -> DataFrame:
-    """Links ``a, b`` between nodes whose fingerprints lie within ``radius``.
+    """Links ``a, b`` that connect what pairs of fingerprints within ``radius`` connect.
 
-    ``nodes`` has one row ``node, bits`` per distinct fingerprint.  The links
-    connect exactly the nodes that all close pairs together would connect.
+    ``nodes`` has one row ``node, bits`` per distinct fingerprint.  A link may come
+    more than once, and may join two nodes that are close only by way of others.
     """
     spark = nodes.sparkSession
     masks = F.array(*[F.lit(_signed(m)) for m in covering_masks(radius)])
@@ -122,10 +124,10 @@ def link_fingerprints(nodes: DataFrame, radius: int = 3, bucket_limit: int = 204
                 starts, ends = starts[:-1], ends[:-1]
             bits, node = rows["bits"].to_numpy().view(np.uint64), rows["node"].to_numpy()
             pairs = [
-                (node[a + child], node[a + parent])
+                (node[a + member], node[a + first])
                 for a, b in zip(starts.tolist(), ends.tolist(), strict=True)
                 if b - a > 1
-                for child, parent in [tree(bits[a:b], radius)]
+                for member, first in [stars(bits[a:b], radius)]
             ]
             if pairs:
                 yield pd.DataFrame({"a": np.concatenate([p[0] for p in pairs]), "b": np.concatenate([p[1] for p in pairs])})
@@ -138,13 +140,13 @@ def link_fingerprints(nodes: DataFrame, radius: int = 3, bucket_limit: int = 204
         links = (
             sparse.select("mask", "key", "node", "bits")
             .repartition("mask", "key")
-            .sortWithinPartitions("mask", "key")
+            .sortWithinPartitions("mask", "key", "node")  # so groups hang on to their smallest node
             .mapInPandas(link, "a long, b long")
         )
         found = links if found is None else found.union(links)
         crowded_masks = [r["mask"] for r in crowded.select("mask").distinct().collect()]
         if not crowded_masks:
-            return found.distinct()
+            return found
         # One row per mask; there are few masks however large the data is.
         finer = F.create_map(*[x for m in crowded_masks for x in (F.lit(m), F.array(*map(F.lit, _finer(m, radius))))])
         rows = (
