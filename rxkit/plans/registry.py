@@ -4,22 +4,22 @@ The registry is a change feed: one row per published version of a record, in
 arrival order, with late arrivals and exact copies.  The effective order of a
 prescriber's versions is ``last_updated``, then ``received_at``, then a text
 tie-break; ``latest_by`` picks the greatest version per prescriber with a
-partially aggregated ``max(struct(...))``, which neither sorts nor gathers a
-prescriber's versions in one place.
+partially aggregated ``max(struct(...))``, which never gathers a prescriber's
+versions in one place.
 """
 
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxkit.functions import utc_date, utc_month
-from rxkit.operators import latest_by, merge_latest
+from rxkit.operators import latest_by
 from rxkit.plans.cleaning import load_clean_claims, with_clean_claims
+from rxkit.sinks.latest_table import LatestTable
 from rxkit.sources import load_table
 
 # Effective order of registry versions: effect time, arrival time, then text
@@ -345,140 +345,42 @@ FROM v GROUP BY npi, last_updated HAVING count(*) >= 2
 """
 
 
-_LOG_DDL = "day date, kind string, path string"
+def registry_target(spark: SparkSession, root: str, columns: Sequence[str]) -> LatestTable:
+    """The prescriber table that ``merge_registry_daily`` keeps under ``root``."""
+    return LatestTable(spark, root, columns, ["npi"], VERSION_ORDER)
 
 
-def _merge_log(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_LOG_DDL).parquet(f"{root}/_applied")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def last_applied_day(spark: SparkSession, root: str):
-    """The arrival day of the last batch merged into the target under ``root``, or None."""
-    applied = _merge_log(spark, root)
-    if applied is None:
-        return None
-    return applied.agg(F.max("day")).first()[0]
-
-
-def _target_parts(spark: SparkSession, root: str):
-    """The newest snapshot of the target and the day runs logged after it.
-
-    Returns ``(snapshot path or None, [run paths])``.  Only the runs since the
-    last compaction are collected: at most ``compact_every`` paths.
-    """
-    applied = _merge_log(spark, root)
-    if applied is None:
-        return None, []
-    snap = applied.where(F.col("kind") == "snapshot").orderBy(F.col("day").desc()).first()
-    runs = applied.where(F.col("kind") == "run")
-    if snap is not None:
-        runs = runs.where(F.col("day") > F.lit(snap["day"]))
-    paths = [r["path"] for r in runs.select("path").distinct().collect()]
-    return (None if snap is None else snap["path"]), paths
-
-
-def _read_target(spark: SparkSession, schema, snapshot: str | None, runs: list[str]) -> DataFrame | None:
-    def read(*paths):
-        return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames()) if paths else None
-
-    snap_df = read(snapshot) if snapshot else None
-    return merge_latest(snap_df, read(*runs), ["npi"], VERSION_ORDER)
-
-
-def current_target(spark: SparkSession, root: str, schema) -> DataFrame | None:
-    """The merged target under ``root`` as of the last applied day, or None."""
-    snapshot, runs = _target_parts(spark, root)
-    return _read_target(spark, schema, snapshot, runs)
-
-
-def merge_registry_daily(
-    spark: SparkSession,
-    registry: DataFrame,
-    root: str,
-    compact_every: int = 32,
-    max_days: int | None = None,
-) -> DataFrame:
+def merge_registry_daily(spark: SparkSession, registry: DataFrame, root: str, compact_every: int = 128) -> DataFrame:
     """Upsert the registry feed into the prescriber table under ``root``, one arrival day per batch.
 
-    The target is stored log-structured: a compacted snapshot (one row per
-    npi) plus one *run* per applied arrival day.  Reading the target keeps,
-    per npi, the newest version under the profile order across the snapshot
-    and the runs, so applying a day's run is exactly the upsert "insert when
-    absent, replace when newer, else ignore".
-
-    1. The pending part of the feed (days after the last one recorded in the
-       ``_applied`` log) is staged in one job, reduced to the newest version
-       per (arrival day, npi) and split into one folder per day.  Versions a
-       day already outranks internally can never win, so this loses nothing.
-    2. Days are applied in date order; applying a day appends it to the log,
-       which is what makes the day part of the target.  Restarts resume after
-       the last logged day, and a re-applied day changes nothing because the
-       merge keeps the maximum.
-    3. Every ``compact_every`` days, and at the end, the snapshot and the runs
-       since it are merged into a new snapshot folder, logged as such.  So a
-       day costs a write proportional to its own batch, and the whole table
-       is rewritten once per ``compact_every`` days instead of once per day.
-
-    ``max_days`` caps how many pending days this call applies (to catch up in
-    steps); the rest stay pending for the next call.  The list of pending days
-    is collected to schedule the batches: it grows with the calendar, not
-    with the data.
-    """
-    schema = registry.schema
-    columns = registry.columns
-    log_path = f"{root}/_applied"
-    last = last_applied_day(spark, root)
-    snapshot, runs = _target_parts(spark, root)
+    1. The pending part of the feed is written in one job, reduced to the newest
+       version per arrival day and npi, with one folder per day.  It starts with the
+       last recorded day, whose later arrivals may still be missing.
+    2. Days become part of the table in date order, ``compact_every`` at a time, and
+       are then merged into a new snapshot.  A job stopped in between resumes after
+       the last recorded group; a day applied twice changes nothing.
 
+    The list of pending days is collected to schedule the batches: it grows with the
+    calendar, not with the data.
+    """
+    target = registry_target(spark, root, registry.columns)
+    last = target.last_day()
     feed = registry.withColumn("__day", utc_date("received_at"))
     if last is not None:
-        feed = feed.where(F.col("__day") > F.lit(last))
-    staged = f"{root}/_staged/{uuid.uuid4().hex[:8]}"
+        feed = feed.where(F.col("__day") >= F.lit(last))
+    staged = f"{root}/staged-{uuid.uuid4().hex}"
     # Range partitioning by (day, npi) before the partitioned write keeps the
     # file count near tasks + days (not tasks x days) and still splits a day
     # holding a large share of the feed over several tasks.
     reduced = latest_by(feed, ["__day", "npi"], VERSION_ORDER)
     reduced.repartitionByRange("__day", "npi").write.partitionBy("__day").parquet(staged)
-    stored = spark.read.schema(feed.schema).parquet(staged)
-    days = [r[0] for r in stored.select("__day").distinct().orderBy("__day").collect()]
-    if max_days is not None:
-        days = days[:max_days]
-
-    def record(day, kind, path):
-        row = spark.createDataFrame([(day, kind, path)], _LOG_DDL)
-        row.write.mode("append").parquet(log_path)
-
-    def compact(day):
-        nonlocal snapshot, runs
-        # A fresh folder per attempt: a compaction redone after a restart
-        # never touches the files of an earlier attempt.
-        path = f"{root}/snapshot-{day.isoformat()}-{uuid.uuid4().hex[:8]}"
-        _read_target(spark, schema, snapshot, runs).write.mode("errorifexists").parquet(path)
-        snapshot, runs = path, []
-        return path
-
-    # Log appends run on one background thread, in order, while the main
-    # thread compacts; a snapshot is logged only after the days it covers
-    # and after its folder is complete.
-    with ThreadPoolExecutor(max_workers=1) as logger:
-        pending_logs = []
-        for i, day in enumerate(days):
-            run = f"{staged}/__day={day.isoformat()}"
-            runs.append(run)
-            pending_logs.append(logger.submit(record, day, "run", run))
-            if len(runs) >= compact_every or (i == len(days) - 1 and len(runs) > 1):
-                pending_logs.append(logger.submit(record, day, "snapshot", compact(day)))
-        for done in pending_logs:
-            done.result()
-    target = _read_target(spark, schema, snapshot, runs)
-    if target is None:
-        return spark.createDataFrame([], schema)
-    return target.select(*columns)
+    days = [r[0] for r in spark.read.schema(feed.schema).parquet(staged).select("__day").distinct().collect()]
+    runs = [(f"{staged}/__day={day.isoformat()}", day) for day in sorted(days)]
+    for at in range(0, len(runs), compact_every):
+        target.add_runs(runs[at : at + compact_every])
+        target.compact()
+    merged = target.read()
+    return spark.createDataFrame([], registry.schema) if merged is None else merged
 
 
 def merge_registry_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,19 +18,17 @@ dropped as late, so their totals are exact.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxkit.functions import normal_key, utc_date
-from rxkit.operators import latest_by, merge_latest
 from rxkit.plans.fills import FILL_COLUMNS
+from rxkit.sinks.latest_table import LatestTable
 
 log = logging.getLogger(__name__)
 
@@ -138,87 +136,36 @@ def flush_open_windows(
     return result
 
 
-_COMMIT_DDL = "batch_id long, kind string, path string"
-
-
-def _commit_log(spark: SparkSession, commits: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_COMMIT_DDL).parquet(commits)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def _table_parts(spark: SparkSession, commits: str, upto: int) -> tuple[str | None, list[str]]:
-    """The newest snapshot committed at or before batch ``upto`` and the runs after it."""
-    log_df = _commit_log(spark, commits)
-    if log_df is None:
-        return None, []
-    log_df = log_df.where(F.col("batch_id") <= upto)
-    snap = log_df.where(F.col("kind") == "snapshot").orderBy(F.col("batch_id").desc()).first()
-    runs = log_df.where(F.col("kind") == "run")
-    if snap is not None:
-        runs = runs.where(F.col("batch_id") > F.lit(snap["batch_id"]))
-    # At most ``compact_every`` batches (and their retried attempts).
-    paths = sorted(r["path"] for r in runs.select("path").distinct().collect())
-    return (None if snap is None else snap["path"]), paths
-
-
-def _read_table(spark: SparkSession, snapshot: str | None, runs: list[str]) -> DataFrame | None:
-    snap_df = spark.read.parquet(snapshot).select(*FILL_COLUMNS) if snapshot else None
-    runs_df = spark.read.parquet(*runs).select(*FILL_COLUMNS) if runs else None
-    return merge_latest(snap_df, runs_df, ["fill_id"], ["received_at"])
+def fill_table(spark: SparkSession, root: str) -> LatestTable:
+    """The table that ``upsert_fills`` keeps under ``root``, deleted fills included."""
+    return LatestTable(spark, root, FILL_COLUMNS, ["fill_id"], ["received_at"])
 
 
 def upsert_fills(target_root: str, view: str, compact_every: int = 8) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function keeping a current fill table under ``target_root``.
 
-    The table is stored as a snapshot plus one *run* per micro-batch.  A batch
-    writes only its own records, reduced to the latest per fill id, to a new
-    run folder and commits it by appending its batch id to a small commit
-    log.  Every ``compact_every`` batches the snapshot and the runs since it
-    are merged into a new snapshot (see ``merge_latest``), committed the same
-    way.  So a micro-batch costs a write proportional to the batch, and the
-    whole table is rewritten once per ``compact_every`` batches.  Deletion
-    records stay as tombstones, so a late copy cannot revive a deleted fill.
-
-    A batch re-run after a restart writes a fresh folder with the same
-    records; merging keeps the latest record per fill, so applying a batch
-    twice changes nothing.  After every batch the global temporary view
-    ``global_temp.<view>`` shows the current table of this application;
-    other applications read it with ``current_fill_table``.
-    """
-    commits = f"{target_root}/_commits"
+    A micro-batch writes only its own records; every ``compact_every`` batches the
+    table is merged into a new snapshot.  Deletion records stay as tombstones, so a
+    late copy cannot revive a deleted fill.  A batch that runs again after a restart
+    changes nothing.
 
-    def commit(spark: SparkSession, batch_id: int, kind: str, path: str) -> None:
-        spark.createDataFrame([(batch_id, kind, path)], _COMMIT_DDL).write.mode("append").parquet(commits)
+    After every batch the global temporary view ``global_temp.<view>`` shows the
+    current table of this application; others read it with ``current_fill_table``.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        snapshot, runs = _table_parts(spark, commits, upto=batch_id - 1)
-        # A fresh folder per attempt, so a batch re-run after a restart never
-        # touches the files of an earlier attempt.
-        run = f"{target_root}/run-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        latest_by(batch.select(*FILL_COLUMNS), ["fill_id"], ["received_at"]).write.mode("errorifexists").parquet(run)
-        commit(spark, batch_id, "run", run)
-        runs = runs + [run]
-        if len(runs) >= compact_every:
-            path = f"{target_root}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-            _read_table(spark, snapshot, runs).write.mode("errorifexists").parquet(path)
-            commit(spark, batch_id, "snapshot", path)
-            snapshot, runs = path, []
-        table = _read_table(spark, snapshot, runs)
-        table.where(F.col("record_type") != "D").createOrReplaceGlobalTempView(view)
-        log.info("fill table at batch %d: snapshot %s and %d runs", batch_id, snapshot, len(runs))
+        table = fill_table(batch.sparkSession, target_root)
+        table.add(batch)
+        table.compact(compact_every)
+        current_fill_table(batch.sparkSession, target_root).createOrReplaceGlobalTempView(view)
+        log.info("fill table holds batch %d", batch_id)
 
     return apply
 
 
 def current_fill_table(spark: SparkSession, target_root: str) -> DataFrame:
     """The fill table as of the last committed batch (deleted fills left out)."""
-    snapshot, runs = _table_parts(spark, f"{target_root}/_commits", upto=2**62)
-    table = _read_table(spark, snapshot, runs)
+    table = fill_table(spark, target_root).read()
     if table is None:
         raise ValueError(f"no committed fill table under {target_root}")
     return table.where(F.col("record_type") != "D")
@@ -232,7 +179,3 @@ def start_upsert(stream: DataFrame, target_root: str, checkpoint: str, view: str
         .trigger(availableNow=True)
         .start()
     )
-
-
-def progress_summary(query: StreamingQuery) -> str:
-    return json.dumps([{"batch": p.get("batchId"), "rows": p.get("numInputRows")} for p in query.recentProgress])

@@ -6,7 +6,7 @@ import math
 import os
 from collections import Counter
 
-TABLES = ["us_cities", "presc_drug", "presc_registry", "rx_fills", "drug_catalog"]
+TABLES = ["us_cities", "presc_drug", "presc_registry", "rx_fills", "patient_fills", "drug_catalog"]
 
 
 def duckdb_rows(data_dir: str, sql: str):

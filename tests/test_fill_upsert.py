@@ -47,3 +47,13 @@ def test_upsert_runs_and_compaction_equal_batch_state(spark):
         view = spark.table("global_temp.fills_current_test").collect()
         assert_same_rows(view, expected)
         assert sorted(r.fill_id for r in expected) == [1, 3, 4, 5]
+
+
+def test_batch_numbers_may_start_anew(spark):
+    # A new checkpoint numbers its batches from 0 again.
+    root, seen = work_path(spark, "fill-upsert-anew"), []
+    for rows in BATCHES:
+        upsert_fills(root, "fills_anew_test", compact_every=2)(spark.createDataFrame(rows, DDL), 0)
+        seen += rows
+    expected = fills_current_state(spark.createDataFrame(seen, DDL)).collect()
+    assert_same_rows(current_fill_table(spark, root).collect(), expected)

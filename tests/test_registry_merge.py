@@ -5,7 +5,9 @@ The registry versions below are made up for the test.
 
 import datetime as dt
 
-from rxkit.plans.registry import last_applied_day, latest_prescriber_profile, merge_registry_daily
+import pytest
+
+from rxkit.plans.registry import latest_prescriber_profile, merge_registry_daily, registry_target
 from rxkit.sinks import work_path
 
 from table_checks import assert_same_rows
@@ -36,34 +38,25 @@ ROWS = [
 ]
 
 
-def test_merge_resumes_and_matches_latest_profile(spark):
-    feed = spark.createDataFrame(ROWS, DDL)
+def _until(day):
+    return [r for r in ROWS if r[12].day <= day]
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 128])
+def test_merge_resumes_after_the_last_recorded_day(spark, compact_every):
     root = work_path(spark, "merge")
-    first = spark.createDataFrame([r for r in ROWS if r[12].day <= 3], DDL)
-    merge_registry_daily(spark, first, root)
-    assert last_applied_day(spark, root) == dt.date(2024, 1, 3)
-    result = merge_registry_daily(spark, feed, root)
-    assert last_applied_day(spark, root) == dt.date(2024, 1, 5)
-    expected = latest_prescriber_profile(feed).collect()
-    assert_same_rows(result.collect(), expected)
-    again = merge_registry_daily(spark, feed, root)
-    assert_same_rows(again.collect(), expected)
-
-
-def test_merge_in_steps_with_compaction_equals_one_pass(spark):
-    # Apply the made-up feed two days per call, compacting after every
-    # second day, as if the job stopped between calls.
-    feed = spark.createDataFrame(ROWS, DDL)
-    expected = latest_prescriber_profile(feed).collect()
-    root = work_path(spark, "merge-steps")
-    applied = []
-    for _ in range(4):
-        result = merge_registry_daily(spark, feed, root, compact_every=2, max_days=2)
-        applied.append(last_applied_day(spark, root))
-    assert applied == [dt.date(2024, 1, 2), dt.date(2024, 1, 4), dt.date(2024, 1, 5), dt.date(2024, 1, 5)]
-    assert_same_rows(result.collect(), expected)
-    once = merge_registry_daily(spark, feed, work_path(spark, "merge-once"), compact_every=1)
-    assert_same_rows(once.collect(), expected)
+    for day in (2, 3, 5, 5):
+        feed = spark.createDataFrame(_until(day), DDL)
+        result = merge_registry_daily(spark, feed, root, compact_every)
+        assert registry_target(spark, root, feed.columns).last_day() == dt.date(2024, 1, day)
+        assert_same_rows(result.collect(), latest_prescriber_profile(feed).collect())
+
+
+def test_merge_applies_later_rows_of_a_recorded_day(spark):
+    root = work_path(spark, "merge-late")
+    merge_registry_daily(spark, spark.createDataFrame(_until(4), DDL), root)
+    feed = spark.createDataFrame([*_until(4), _row(3, "CLARK", "EE", 4, 4)], DDL)
+    assert_same_rows(merge_registry_daily(spark, feed, root).collect(), latest_prescriber_profile(feed).collect())
 
 
 def test_history_does_not_depend_on_bucket_width(spark, odd_dir):
