@@ -12,5 +12,6 @@
 * ``exports``    ORC / Parquet / partitioned / catalog-table / JDBC exports
 * ``pipeline``   the whole batch job, atomic publishing and incremental refresh
 * ``mining``     drug pairs, similar prescribers, segments and models
+* ``patients``   adherence, overlapping opioids, fills as of the registry, specialties by drug mix
 * ``steps``      every single step of the batch job, runnable on its own
 """
