@@ -7,10 +7,9 @@ the rows.  ``exact_median_by`` instead:
 1. sketches each group with ``percentile_approx`` (mergeable, partially
    aggregated on the map side) to get bounds ``lo <= median <= hi`` whose
    ranks lie a few ``1/accuracy`` of the group size apart;
-2. counts, per group, the values below ``lo`` and keeps only the thin slice
-   of values inside ``[lo, hi]``;
-3. ranks the slice (a small fraction of each group) and picks the one or two
-   middle values.
+2. counts each distinct value inside ``[lo, hi]``, and all values below ``lo``
+   together, in one aggregation; a value that most rows share is one count;
+3. adds these few counts up in order and picks the one or two middle values.
 
 A group whose slice misses a middle rank raises an error instead of
 returning a wrong value.
@@ -32,33 +31,21 @@ def exact_median_by(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("__b"),
     )
-    bounds = bounds.select(
-        key,
-        "__n",
-        F.col("__b")[0].alias("__lo"),
-        F.col("__b")[1].alias("__hi"),
-        F.floor((F.col("__n") - 1) / 2).alias("__r1"),
-        F.floor(F.col("__n") / 2).alias("__r2"),
+    # A missing slot stands for all values below the slice, and sorts first.
+    slot = F.when(F.col(value) >= F.col("__b")[0], F.col(value))
+    counts = (
+        rows.join(bounds, key)
+        .where(F.col(value) <= F.col("__b")[1])
+        .groupBy(key, "__n", slot.alias("__slot"))
+        .agg(F.count(F.lit(1)).alias("__c"))
     )
-    tagged = rows.join(bounds, key)
-    below = tagged.groupBy(key).agg(F.count_if(F.col(value) < F.col("__lo")).alias("__below"))
-    window = Window.partitionBy(key).orderBy(value)
-    ranked = (
-        tagged.where((F.col(value) >= F.col("__lo")) & (F.col(value) <= F.col("__hi")))
-        .withColumn("__pos", F.row_number().over(window) - 1)
-        .join(below, key)
-        .withColumn("__rank", F.col("__pos") + F.col("__below"))
-        .where((F.col("__rank") == F.col("__r1")) | (F.col("__rank") == F.col("__r2")))
-    )
-    picked = ranked.groupBy(key).agg(
-        F.avg(value).alias(name),
-        F.count(F.lit(1)).alias("__picked"),
-        F.first("__r1").alias("__r1"),
-        F.first("__r2").alias("__r2"),
-    )
-    expected = F.when(F.col("__r1") == F.col("__r2"), 1).otherwise(2)
-    checked = F.when(
-        F.col("__picked") == expected, F.col(name)
-    ).otherwise(F.raise_error(F.lit("median slice missed a middle rank")).cast("double"))
-    result = bounds.select(key).join(picked, key, "left")
-    return result.select(key, F.when(F.col("__picked").isNull(), F.raise_error(F.lit("median slice is empty")).cast("double")).otherwise(checked).alias(name))
+    window = Window.partitionBy(key).orderBy("__slot").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.withColumn("__upto", F.sum("__c").over(window))
+
+    def value_at(rank):
+        holds = (F.col("__upto") > rank) & (F.col("__upto") - F.col("__c") <= rank)
+        found = F.max(F.when(holds, F.col("__slot")))
+        return F.coalesce(found, F.raise_error(F.lit("median slice missed a middle rank")).cast("double"))
+
+    low, high = value_at(F.floor((F.col("__n") - 1) / 2)), value_at(F.floor(F.col("__n") / 2))
+    return placed.groupBy(key).agg(((low + high) / 2).alias(name))

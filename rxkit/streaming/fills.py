@@ -8,6 +8,7 @@ state and committed output survive restarts and lost executors.
 * ``daily_fill_totals``      tumbling one-day windows on fill time, 7-day allowance
 * ``sliding_drug_volume``    7-day windows sliding daily per drug, 3-day allowance
 * ``prescriber_fill_sessions`` session windows per prescriber closing after a quiet gap
+* ``fill_corrections``       adjustments and deletions next to the original they correct
 * ``upsert_fills``           keeps a fill table current: per-batch runs, periodic compaction
 
 Windowed results are emitted in append mode, once a window is final.  When a
@@ -79,6 +80,46 @@ def prescriber_fill_sessions(fills: DataFrame, gap: str = "24 hours", allowance:
     return agg.select("npi", F.col("s.start").alias("session_start"), end, "fills", "drugs", "cost")
 
 
+def fill_corrections(fills: DataFrame, max_days: int = 45, allowance: str = "1 day") -> DataFrame:
+    """Each adjustment or deletion with the original it corrects, and the change in cost.
+
+    An original can be corrected for ``max_days`` times 24 hours after it arrived.  The
+    feed comes in order of arrival, so the watermark on ``received_at`` lets the join
+    forget originals soon after that, and corrections that nothing precedes.
+    """
+    unique = fills.withWatermark("received_at", allowance)
+
+    def side(types: list[str], *columns) -> DataFrame:
+        return unique.where(F.col("record_type").isin(types)).dropDuplicates(["fill_id", "received_at"]).select(*columns)
+
+    first = side(["O"], "fill_id", F.col("received_at").alias("original_at"), F.col("drug_cost").alias("original_cost"))
+    later = side(
+        ["A", "D"],
+        F.col("fill_id").alias("__id"),
+        F.col("record_type").alias("correction_type"),
+        F.col("received_at").alias("corrected_at"),
+        F.col("drug_cost").alias("corrected_cost"),
+    )
+    # An interval's days follow the session's clock changes: it bounds the state with a day
+    # to spare, and the microseconds decide.
+    apart = F.unix_micros("corrected_at") - F.unix_micros("original_at")
+    pairs = first.join(
+        later,
+        (F.col("fill_id") == F.col("__id"))
+        & (F.col("corrected_at") > F.col("original_at"))
+        & (F.col("corrected_at") <= F.col("original_at") + F.expr(f"INTERVAL '{max_days + 1}' DAY")),
+    ).where(apart <= max_days * 86_400_000_000)
+    return pairs.select(
+        "fill_id",
+        "correction_type",
+        "original_at",
+        "corrected_at",
+        "original_cost",
+        "corrected_cost",
+        (F.col("corrected_cost") - F.col("original_cost")).alias("cost_change"),
+    )
+
+
 def run_to_parquet(
     stream: DataFrame,
     output: str,
