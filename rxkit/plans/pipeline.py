@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxkit.plans.cleaning import clean_cities, clean_claims
+from rxkit.plans.quality import check_schema
 from rxkit.plans.reports import (
     CITY_REPORT_SQL,
     TOP_PRESCRIBERS_SQL,
@@ -27,7 +28,7 @@ from rxkit.plans.reports import (
 )
 from rxkit.sinks import work_path
 from rxkit.sinks.publish import publish_partitioned, refresh_partitions
-from rxkit.sources import CLAIM_SCHEMA, load_folder, table_path
+from rxkit.sources import CLAIM_SCHEMA, detect_format, load_folder, table_path
 
 log = logging.getLogger(__name__)
 
@@ -44,11 +45,13 @@ def run_reports(
 
     Counting costs one extra aggregate pass per input: the claim pass
     counts raw and kept rows together.  Report counts are taken from the
-    written files.  Both export folders must not exist yet.
+    written files.  Both export folders must not exist yet.  CSV claims are read with
+    the declared schema; claims of any other format must have it, or the load fails.
     """
-    schema = CLAIM_SCHEMA if (claims_format or "") == "csv" else None
     cities = load_folder(spark, cities_dir)
-    claims = load_folder(spark, claims_dir, fmt=claims_format, schema=schema)
+    claims_format = claims_format or detect_format(spark, claims_dir)
+    claims = load_folder(spark, claims_dir, claims_format, CLAIM_SCHEMA if claims_format == "csv" else None)
+    check_schema(CLAIM_SCHEMA, claims.schema)
 
     city_rows = cities.count()
     claim_counts = claims.agg(

@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import StructType
 
 from rxkit.functions import parse_years, strip_space
 from rxkit.operators import (
@@ -97,7 +97,7 @@ def split_bad_claims(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_bad_claims(raw: DataFrame, good_path: str, bad_path: str) -> DataFrame:
     """Write passing rows to ``good_path`` and failing rows to ``bad_path``.
 
-    Both outputs come from one tagging pass; the reason counts logged after
+    The claims are read once for each output; the reason counts logged after
     the write are read from the written quarantine table, not recomputed.
     Returns the quarantined rows as read back.
     """
@@ -145,10 +145,6 @@ def check_schema(expected: StructType, actual: StructType) -> None:
         raise SchemaMismatch("schema check failed: " + ", ".join(f"{r[0]} {r[3]}" for r in bad))
 
 
-def is_float(dtype) -> bool:
-    return isinstance(dtype, (DoubleType, FloatType))
-
-
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "presc_drug")
 

@@ -24,7 +24,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _OWNERS = "rxkit.branches"
 
@@ -44,7 +43,8 @@ def _ddl(df: DataFrame, partition_col: str) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
 
-def _write_version(df: DataFrame, name: str, root: str, partition_col: str) -> str:
+def write_version(df: DataFrame, name: str, root: str, partition_col: str) -> str:
+    """Store ``df`` as a table of its own below ``root``; no reader sees it before the view switches."""
     spark = df.sparkSession
     tag = f"v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{tag}"
@@ -97,7 +97,7 @@ def publish_partitioned(
     """Write ``df`` as a new version under ``root`` and make the view ``name`` show exactly it."""
     spark = df.sparkSession
     _ensure_database(spark, name, database_location)
-    table = _write_version(df, name, root, partition_col)
+    table = write_version(df, name, root, partition_col)
     columns = [c for c in df.columns if c != partition_col] + [partition_col]
     _switch_view(spark, name, partition_col, [{"table": table, "exclude": []}], columns)
     return spark.table(name)
@@ -115,14 +115,13 @@ def refresh_partitions(df: DataFrame, name: str, root: str, partition_col: str)
     if not branches:
         raise ValueError(f"{name} has not been published yet")
     values = [r[0] for r in df.select(partition_col).distinct().collect()]
-    table = _write_version(df, name, root, partition_col)
+    table = write_version(df, name, root, partition_col)
     kept = []
     for b in branches:
-        kept.append({"table": b["table"], "exclude": sorted(set(b["exclude"]) | set(values), key=str)})
+        stored = {r[0] for r in spark.table(b["table"]).select(partition_col).distinct().collect()}
+        gone = stored & (set(b["exclude"]) | set(values))
+        if gone != stored:  # versions that show no partition any more leave the view
+            kept.append({"table": b["table"], "exclude": sorted(gone, key=str)})
     columns = [c for c in df.columns if c != partition_col] + [partition_col]
     _switch_view(spark, name, partition_col, [{"table": table, "exclude": []}] + kept, columns)
     return spark.table(name)
-
-
-def partition_values(df: DataFrame, column: str) -> DataFrame:
-    return df.select(F.col(column)).distinct()

@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxkit.plans.cleaning import clean_cities, clean_claims
-from rxkit.plans.pipeline import build_city_report_table, refresh_city_report
+from rxkit.plans.pipeline import build_city_report_table, refresh_city_report, run_reports
+from rxkit.plans.quality import SchemaMismatch
 from rxkit.plans.reports import city_report
 from rxkit.sinks import work_path, write_files
 from rxkit.sinks.catalog import JdbcWriteError, save_partitioned_table, write_jdbc
+from rxkit.sinks.publish import publish_partitioned, refresh_partitions
 from rxkit.sources import CLAIM_SCHEMA, FolderFormatError, load_folder, load_table
 
 from table_checks import assert_same_rows
@@ -90,7 +92,15 @@ def test_refresh_equals_full_rebuild_and_keeps_untouched_versions(spark, sf001):
     spark.sql(f"CREATE DATABASE {db} LOCATION '{root}/db'")
     name = f"{db}.city_report"
     build_city_report_table(spark, cities, first, name, f"{root}/report")
+    touched = [r[0] for r in clean_cities(cities).where(F.col("state_id").isin(states)).select("state_name").distinct().collect()]
+
+    def untouched_files():
+        rows = spark.table(name).where(~F.col("state_name").isin(touched)).select(F.input_file_name()).distinct()
+        return {r[0] for r in rows.collect()}
+
+    before = untouched_files()
     refreshed = refresh_city_report(spark, cities, raw, batch, name, f"{root}/report")
+    assert before and untouched_files() == before
     full = city_report(clean_cities(cities), clean_claims(raw)).select(
         "city", "county_name", "population", "zipcounts", "presc_counts", "state_name"
     )
@@ -98,6 +108,27 @@ def test_refresh_equals_full_rebuild_and_keeps_untouched_versions(spark, sf001):
     assert refreshed.columns[-1] == "state_name"
 
 
+def test_versions_without_a_shown_partition_leave_the_view(spark):
+    db = f"v_{uuid.uuid4().hex[:8]}"
+    root = work_path(spark, db)
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "v int, s string")
+
+    publish_partitioned(rows((1, "a"), (1, "b")), f"{db}.t", f"{root}/t", "s", f"{root}/db")
+    refresh_partitions(rows((2, "a")), f"{db}.t", f"{root}/t", "s")
+    now = refresh_partitions(rows((3, "a"), (3, None)), f"{db}.t", f"{root}/t", "s")
+    assert {tuple(r) for r in now.collect()} == {(1, "b"), (3, "a"), (3, None)}
+    assert spark.sql(f"SHOW CREATE TABLE {db}.t").first()[0].count("SELECT") == 2
+
+
+def test_claims_with_another_schema_fail_the_load(spark, sf001):
+    root = work_path(spark, "other_schema")
+    load_table(spark, sf001, "presc_drug").drop("bene_count").write.parquet(f"{root}/claims")
+    with pytest.raises(SchemaMismatch, match="bene_count missing"):
+        run_reports(spark, f"{sf001}/us_cities.parquet", f"{root}/claims", f"{root}/out")
+
+
 def test_jdbc_failure_hides_credentials(spark):
     df = spark.createDataFrame([(1,)], "a int")
     secret = "s3cr3t-made-up"
