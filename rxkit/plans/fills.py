@@ -113,8 +113,14 @@ def forecast_daily_fills(fills: DataFrame, catalog: DataFrame, horizon: int = 30
     (days without fills count as zero), multiplied by a day-of-week factor
     (mean of actual / trend per weekday).  The trend is fitted from per-class
     sums (n, sum t, sum t^2, sum y, sum t*y), so the fit is one aggregation;
-    the calendar of each class spans its first to last observed day.
+    the calendar of each class spans its first to last observed day.  Slopes and
+    weekday factors shrink by the share of them that chance explains, so a class
+    without a trend or a weekly rhythm is forecast at its mean.
     """
+
+    def beyond_chance(effect, variance):
+        return F.when(effect != 0, effect * F.greatest(F.lit(0.0), 1 - F.coalesce(variance, F.lit(0.0)) / (effect * effect))).otherwise(0.0)
+
     daily = daily_class_fills(fills, catalog)
     span = daily.groupBy("drug_class").agg(F.min("day").alias("first_day"), F.max("day").alias("__last"))
     last_day = daily.agg(F.max("day")).scalar()
@@ -133,9 +139,12 @@ def forecast_daily_fills(fills: DataFrame, catalog: DataFrame, horizon: int = 30
         F.sum(F.col("t") * F.col("t")).alias("stt"),
         F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("y")).alias("sty"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"),
     )
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(0.0)
+    unexplained = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n") - slope * slope * denom / F.col("n")
+    slope = beyond_chance(slope, F.when(F.col("n") > 2, unexplained / (F.col("n") - 2) * F.col("n") / denom))
     fit = fit.select(
         "drug_class", slope.alias("b"), ((F.col("sy") - slope * F.col("st")) / F.col("n")).alias("a")
     )
@@ -144,7 +153,8 @@ def forecast_daily_fills(fills: DataFrame, catalog: DataFrame, horizon: int = 30
         filled.join(fit, "drug_class")
         .where(trend > 0)
         .groupBy("drug_class", F.dayofweek("day").alias("dow"))
-        .agg(F.avg(F.col("y") / trend).alias("factor"))
+        .agg((F.avg(F.col("y") / trend) - 1).alias("more"), (F.var_samp(F.col("y") / trend) / F.count(F.lit(1))).alias("chance"))
+        .select("drug_class", "dow", (1 + beyond_chance(F.col("more"), F.col("chance"))).alias("factor"))
     )
     future = span.join(fit, "drug_class").select(
         "drug_class",
