@@ -25,6 +25,13 @@ from rxkit.plans.cleaning import clean_cities, clean_claims
 from rxkit.plans.reports import city_report
 
 
+def test_exact_median_where_most_rows_share_a_value(spark):
+    values = {"same": [7.5] * 4000 + [1.0, 9.0], "halves": [1.0] * 3000 + [2.0] * 3000, "one": [3.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs] + [("none", None)], "k string, v double")
+    got = {r.k: r.m for r in exact_median_by(df, "k", "v", name="m").collect()}
+    assert got == {"same": 7.5, "halves": 1.5, "one": 3.0}
+
+
 def test_exact_median_matches_python_with_a_hot_key(spark):
     rnd = random.Random(3)
     rows = [("hot", float(rnd.randint(0, 500))) for _ in range(30000)]
