@@ -26,16 +26,25 @@ from pyspark.sql import functions as F
 from rxkit.sources.tables import load_table
 
 ROUNDS = 8
-FIRST_DAY = "1800-01-01"
+#: First day, and two factors of the number of days, of 400 years (after which the calendar repeats) and of one century.
+ERA, CENTURY = ("1800-01-01", 189, 773), ("2000-01-01", 75, 487)
+MONTH = (
+    r"(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?"
+    r"|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
+)
+DATES = [
+    r"\d{4}-\d\d-\d\d", r"\d{4}/\d\d/\d\d", rf"\d{{1,2}} {MONTH} \d{{4}}", rf"{MONTH} \d{{1,2}}, \d{{4}}",
+    r"\d{1,2}/\d{1,2}/(?:\d\d)?\d\d", r"\d{1,2}\.\d{1,2}\.\d{4}", r"\d\d\.\d\d\.\d\d", r"\d{1,2}-\d{1,2}-\d{4}",
+]
 
 #: What each kind looks like.  None begins inside a word or number, so long runs are passed over once.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "credential": r"(?i:(?<!\w)(?:password|passwd|token|secret|api_?key) ?[=:] ?\"?)[^\s\"]{8,}",
     "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "phone": r"(?<![\w.+-])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[.-]\d{4}(?![\w-])",
+    "phone": r"(?<![\w.+-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])",
     "social": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
-    "date": r"(?<![\w.-])\d{4}-\d\d-\d\d(?![\w-])",
+    "date": rf"(?<![\w./-])(?:{'|'.join(DATES)})(?![\w/-]|\.\d)",
     "address": r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
@@ -113,17 +122,19 @@ def _luhn(digits: Column) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Area and exchange stay between 200 and 999."""
+    """Exchanges stay between 200 and 999, and so do areas, unless they are below 200 before."""
 
     def renumber(digits: Column) -> Column:
         last = F.right(digits, F.lit(10))
-        area, exchange, line = _number(last, 1, 3) - 200, _number(last, 4, 3) - 200, _number(last, 7, 4)
-        # 800 areas of 800 exchanges of 10,000 lines, as 80,000 times 80,000.
-        pair = permute(area * 100 + F.floor(exchange / 8), (exchange % 8) * 10_000 + line, F.lit(80_000), F.lit(80_000), key, "phone")
+        area, exchange, line = _number(last, 1, 3), _number(last, 4, 3) - 200, _number(last, 7, 4)
+        least, areas = (F.when(area < 200, low).otherwise(high) for low, high in ((0, 200), (200, 800)))
+        # Areas of 800 exchanges of 10,000 lines, as 100 times the areas by 80,000.
+        left, right = (area - least) * 100 + F.floor(exchange / 8), (exchange % 8) * 10_000 + line
+        pair = permute(left, right, areas * 100, F.lit(80_000), key, "phone")
 
         def show(p: Column) -> Column:
             new_exchange = (p["left"] % 100) * 8 + F.floor(p["right"] / 10_000)
-            new = F.concat(F.floor(p["left"] / 100) + 200, new_exchange + 200, _padded(p["right"] % 10_000, 4))
+            new = F.concat(_padded(F.floor(p["left"] / 100) + least, 3), new_exchange + 200, _padded(p["right"] % 10_000, 4))
             return _refill(value, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), new))
 
         return _let(pair, show)
@@ -155,16 +166,44 @@ def _address(value: Column, key: str) -> Column:
     return _let(F.split(value, r"\."), renumber)
 
 
-def _date(value: Column, key: str) -> Column:
-    """Days of the 400 years from 1800 on, after which the calendar repeats: 189 times 773 of them."""
+def _date_form(value: Column, month_first: Column) -> Column:
+    """How a date is written, as a pattern for reading and writing it."""
+    mark = F.regexp_extract(value, "[/.-]", 0)
+    name = F.when(value.rlike("(?<![A-Za-z])[A-Za-z]{3}(?![A-Za-z])"), "MMM").otherwise("MMMM")
+    padded = value.rlike(r"^\d\d\D\d\d\D")
+    day, month = (F.when(padded, 2 * x).otherwise(x) for x in "dM")
+    year = F.when(value.rlike(r"\d{4}$"), "yyyy").otherwise("yy")
+    return (
+        F.when(value.rlike(r"^\d{4}"), F.concat(F.lit("yyyy"), mark, F.lit("MM"), mark, F.lit("dd")))
+        .when(value.rlike("^[A-Z]"), F.concat(name, F.lit(" d, yyyy")))
+        .when(value.rlike("[A-Z]"), F.concat(F.lit("d "), name, F.lit(" yyyy")))
+        .when(month_first, F.concat(month, mark, day, mark, year))
+        .otherwise(F.concat(day, mark, month, mark, year))
+    )
+
 
-    def renumber(day: Column) -> Column:
-        place = F.datediff(day, F.lit(FIRST_DAY).cast("date"))
-        pair = permute(F.floor(place / 773), place % 773, F.lit(189), F.lit(773), key, "date")
-        show = _let(pair, lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["left"] * 773 + p["right"]).cast("int")).cast("string"))
-        return F.when(place.between(0, 189 * 773 - 1), show)
+def _date(value: Column, key: str) -> Column:
+    """Another day of the same 400 years, or century if the year has two digits, written alike.
 
-    return _let(F.call_function("try_to_date", value, F.lit("yyyy-MM-dd")), renumber)
+    Of two numbers before the year, the first is the day unless only the month fits.
+    """
+    month_first = value.rlike(r"^\d{1,2}[/.-](?:1[3-9]|[23]\d)[/.-]")
+    short = value.rlike(r"^\d{1,2}[/.-]\d{1,2}[/.-]\d\d$")
+    start, lefts, rights = (F.when(short, F.lit(c)).otherwise(F.lit(e)) for c, e in zip(CENTURY, ERA, strict=True))
+    start = start.cast("date")
+
+    def move(place: Column, i: Column) -> Column:
+        # A date with the month first moves on until it can't be read otherwise, so that no other gets the same text.
+        done = (i > 0) & (~month_first | (F.day(F.date_add(start, place)) > 12))
+        pair = permute(F.floor(place / rights), place % rights, lefts, rights, key, "date")
+        return F.when(done, place).otherwise(_let(pair, lambda p: (p["left"] * rights + p["right"]).cast("int")))
+
+    def renumber(form: Column) -> Column:
+        place = F.datediff(F.call_function("try_to_date", value, form), start)
+        new = F.aggregate(F.sequence(F.lit(0), F.lit(63)), place, move)
+        return F.when(place.between(0, lefts * rights - 1), F.call_function("date_format", F.date_add(start, new), form))
+
+    return _let(_date_form(value, month_first), renumber)
 
 
 def _email(value: Column, key: str) -> Column:

@@ -230,9 +230,17 @@ def test_toxicity_on_unseen_documents(spark, text_docs):
         # All values are made up; the card number only passes the check digit.
         ("4111 1111 1111 1111", r"4\d{3} \d{4} \d{4} \d{4}"),
         ("+1 (212) 555-0147", r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}"),
+        ("+1 (017) 555-7713", r"\+1 \([01]\d\d\) [2-9]\d\d-\d{4}"),
+        ("415 555 2671", r"[2-9]\d\d [2-9]\d\d \d{4}"),
         ("078-05-1120", r"\d{3}-\d\d-\d{4}"),
         ("10.20.30.40", r"\d+\.\d+\.\d+\.\d+"),
         ("1987-06-05", r"\d{4}-[01]\d-[0-3]\d"),
+        ("25/12/1987", r"[0-3]\d/[01]\d/\d{4}"),
+        ("12/25/1987", r"[01]\d/(1[3-9]|[23]\d)/\d{4}"),
+        ("5.6.1987", r"[1-3]?\d\.1?\d\.\d{4}"),
+        ("5/6/87", r"[1-3]?\d/1?\d/\d\d"),
+        ("5 Jun 1987", r"[1-3]?\d [A-Z][a-z]+ \d{4}"),
+        ("June 5, 1987", r"[A-Z][a-z]+ [1-3]?\d, \d{4}"),
         ("jo.doe@mail.example.com", r"u\w+@d\w+\.example"),
         ("password=hunter2hunter2", r"password=[0-9a-f]{14}"),
     ],
@@ -251,6 +259,10 @@ def test_pseudonyms_are_one_to_one_and_valid(spark):
     new = days.sample(0.05, 1).select("v", pseudonym(F.col("v"), "k").alias("p"))
     n, distinct, valid = new.agg(F.count("*"), F.count_distinct("p"), F.count(F.expr("try_to_date(p)"))).first()
     assert n == distinct == valid
+    for form in ("dd/MM/yyyy", "MM/dd/yyyy"):
+        written = days.sample(0.02, 1).select(F.date_format(F.col("v").cast("date"), form).alias("v")).distinct()
+        n, distinct = written.select(pseudonym(F.col("v"), "k").alias("p")).agg(F.count("*"), F.count_distinct("p")).first()
+        assert n == distinct
     cards = spark.range(300).select(F.concat(F.lit("41111111111"), F.lpad(F.col("id").cast("string"), 5, "0")).alias("v")).where("luhn_check(v)")
     new = cards.select(pseudonym(F.col("v"), "k").alias("p"))
     assert new.where("luhn_check(p)").distinct().count() == cards.count() > 20
