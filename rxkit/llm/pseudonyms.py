@@ -17,7 +17,7 @@ table gives an empty result.  A column named ``n_private`` is replaced.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +49,23 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 
+#: Numbers with single spaces or hyphens between them, of 13 digits or more in all.  They may hold a card number and others.
+_GROUP = r"\d++(?!\w|-(?!\d))"
+NUMBERS = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -]{_GROUP})*+"
+#: Each may follow a separator; usual cards have one separator throughout, so spaces don't follow a hyphen.
+USUAL_CARDS = [
+    r"[ -]?(\d{13,19})",
+    *[
+        before + shape.replace("_", mark)
+        for before, mark in ((" ?", " "), ("[ -]?", "-"))
+        for shape in (r"(\d{4}(?:_\d{4}){3})", r"(\d{4}_\d{6}_\d{4,5})", r"(\d{4}(?:_\d{4}){3}_\d{3})")
+    ],
+]
+OTHER_CARDS = [rf"[ -]?(\d(?:[ -]?\d){{{n - 1}}})" for n in range(19, 12, -1)]
+#: A letter before a number says how many digits of a card begin there.
+CARD_MARKS = "abcdefg"
+MARKED_CARD = "|".join(rf"{mark}\d(?:[ a-g-]*\d){{{n - 1}}}" for n, mark in enumerate(CARD_MARKS, 13))
+
 
 def _digest(key: str, *parts: Column | str) -> Column:
     """A keyed SHA-256 in hexadecimal digits."""
@@ -236,30 +253,94 @@ KINDS: dict[str, Callable[[Column, str], Column]] = {
 }
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: str, kinds: Iterable[str] = tuple(KINDS)) -> Column:
     """The pseudonym of one found value; null where it isn't valid."""
     chosen = F.lit(None).cast("string")
-    for kind in reversed(KINDS):
+    for kind in reversed(list(kinds)):
         chosen = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$"), KINDS[kind](value, key)).otherwise(chosen)
     return chosen
 
 
+def _result(value: Column, new: Column) -> Column:
+    """``text`` and ``n``, the number of values replaced in it: ``new``, or ``value`` if that is null."""
+    return _let(new, lambda x: F.struct(F.coalesce(x, value).alias("text"), x.isNotNull().cast("int").alias("n")))
+
+
+def _swap(text: Column, pattern: str, new: Callable[[Column], Column], rest: Callable[[Column], Column]) -> Column:
+    """Joins the results of ``new`` for what ``pattern`` finds and of ``rest`` for what lies between."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = F.flatten(
+        F.zip_with(F.split(text, pattern, -1), found, lambda a, b: F.array(rest(a), new(F.coalesce(b, F.lit("")))))
+    )
+    return _let(
+        parts,
+        lambda all_parts: F.struct(
+            F.array_join(F.transform(all_parts, lambda p: p["text"]), "").alias("text"),
+            F.aggregate(all_parts, F.lit(0), lambda n, p: n + p["n"]).alias("n"),
+        ),
+    )
+
+
+def _unchanged(text: Column) -> Column:
+    return F.struct(text.alias("text"), F.lit(0).alias("n"))
+
+
+def _cards(text: Column, shapes: list[str], key: str, rest: Callable[[Column], Column]) -> Column:
+    """Replaces the valid cards of these shapes that are made up of whole numbers."""
+
+    def mark(groups: Column) -> Column:
+        def begin(group: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.right(F.get(groups, i - 1), F.lit(1))).otherwise("")
+            ahead = F.concat(before, F.array_join(F.slice(groups, i + 1, 19), ""))
+            cards = F.array(*[_digits(F.regexp_extract(ahead, rf"^{shape}(?!\d)", 1)) for shape in shapes])
+            size = F.length(F.get(F.filter(cards, lambda c: (c != "") & _luhn(c)), F.lit(0)))
+            return F.concat(F.coalesce(F.substr(F.lit(CARD_MARKS), size - 12, F.lit(1)), F.lit("")), group)
+
+        return F.array_join(F.transform(groups, begin), "")
+
+    def plain(marked: Column) -> Column:
+        return F.regexp_replace(marked, f"[{CARD_MARKS}]", "")
+
+    marked = _let(F.regexp_extract_all(text, F.lit(r"^\D+|\d+\D*"), F.lit(0)), mark)
+    return _let(
+        marked,
+        lambda m: _swap(
+            m, MARKED_CARD,
+            lambda card: _let(plain(card), lambda c: _result(c, F.when(c != "", _card(c, key)))),
+            lambda between: _let(plain(between), rest),
+        ),
+    )
+
+
+def _numbers(text: Column, key: str) -> Column:
+    """Looks for cards in their usual groups first, then for other kinds of numbers, then for cards in any groups."""
+    kinds = ("phone", "social", "date")
+    return _cards(
+        text, USUAL_CARDS, key,
+        lambda left: _swap(
+            left, "|".join(PATTERNS[k] for k in kinds),
+            lambda value: _result(value, pseudonym(value, key, kinds)),
+            lambda others: _cards(others, OTHER_CARDS, key, _unchanged),
+        ),
+    )
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_private``, the number of values replaced."""
-    pattern = "|".join(PATTERNS.values())
+    kinds = [kind for kind in KINDS if kind != "card"]
+    pattern = "|".join([NUMBERS, *[PATTERNS[kind] for kind in kinds]])
+
+    def new(value: Column) -> Column:
+        return F.when(value.rlike(f"^(?:{NUMBERS})$"), _numbers(value, key)).otherwise(_result(value, pseudonym(value, key, kinds)))
+
     # Few texts hold anything; only those are cut up.
-    found = docs.withColumn("__found", F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    some = F.size("__found") > 0
-    new = found.withColumn("__new", F.when(some, F.transform("__found", lambda m: pseudonym(m, key))))
-    shown = F.zip_with("__new", "__found", lambda a, b: F.coalesce(a, b))
-    pieces = F.zip_with(F.split("text", pattern, -1), shown, lambda text, value: F.concat(text, F.coalesce(value, F.lit(""))))
-    count = F.size(F.filter("__new", lambda x: x.isNotNull()))
-    return new.withColumns(
+    done = docs.withColumn("__done", F.when(F.col("text").rlike(pattern), _swap(F.col("text"), pattern, new, _unchanged)))
+    return done.withColumns(
         {
-            "text": F.when(some, F.array_join(pieces, "")).otherwise(F.col("text")),
-            "n_private": F.when(some, count).otherwise(0).cast("long"),
+            "text": F.coalesce("__done.text", "text"),
+            "n_private": F.coalesce("__done.n", F.lit(0)).cast("long"),
         }
-    ).drop("__found", "__new")
+    ).drop("__done")
 
 
 def pseudonymize_job(spark: SparkSession, data_dir: str) -> DataFrame:

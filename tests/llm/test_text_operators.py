@@ -254,6 +254,18 @@ def test_pseudonyms_keep_format_and_links(text_docs, value, shape):
     assert [(got[i].text, got[i].n_private) for i in (3, 4, 5)] == [(rows[2][1], 0), (None, 0), ("", 0)]
 
 
+def test_cards_and_telephones_next_to_other_numbers(text_docs):
+    # All numbers are made up; the card numbers only pass the check digit.
+    card, phone = "4111 1111 1111 1111", "415-555-2671"
+    around = ["{} 123", "{} 12/27", "{} 1227", "1234 {}", "123456 {} 12", "12 {} and 7"]
+    texts = [card, phone, *[a.format(x) for x in (card, phone) for a in around], f"{phone} {card} {card}", "411111 1111111111 1227"]
+    got = [r.text for r in pseudonymize(text_docs(list(enumerate(texts))), "a key").orderBy("doc_id").collect()]
+    new_card, new_phone = got[:2]
+    assert new_card != card and new_phone != phone
+    assert got[2:-1] == [t.replace(card, new_card).replace(phone, new_phone) for t in texts[2:-1]]
+    assert "1111111111" not in got[-1]
+
+
 def test_pseudonyms_are_one_to_one_and_valid(spark):
     days = spark.range(146_097).select(F.date_add(F.lit("1800-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("v"))
     new = days.sample(0.05, 1).select("v", pseudonym(F.col("v"), "k").alias("p"))
