@@ -44,9 +44,15 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest ``doc_id`` of each group of near duplicates."""
-    gone = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the largest ``doc_id`` of each group of near duplicates.
+
+    Shared lines are left in the document with the largest ``doc_id``, too, so they
+    don't go with the copies.
+    """
+    found = near_duplicates(docs).where("doc_id IS NOT NULL")
+    last = found.groupBy("component_id").agg(F.max("doc_id").alias("doc_id")).select("doc_id")
+    kept = docs.join(last, "doc_id", "left_semi").select(docs.columns)
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import remove_near_duplicates, remove_shared_lines
 from rxkit.llm.byte_bpe import SPLIT_PATTERN, byte_bpe, decode_documents, encode_documents
 from rxkit.llm.language_model import score_documents
 from rxkit.llm.line_dedup import LineIndex, drop_shared_lines
@@ -161,6 +162,17 @@ def test_near_duplicates_equal_all_pairs(text_docs):
     assert near_duplicates(text_docs([])).count() == 0
 
 
+def test_one_document_of_each_group_stays_with_its_shared_lines(spark, text_docs):
+    passage = "A passage that several documents share, word for word."
+    body, other = sentence(400), sentence(300)
+    rows = [(i, f"{body}\n{passage}") for i in (1, 2, 3)] + [(7, other), (None, "no id")]
+    docs = remove_shared_lines(spark, text_docs(rows), "")
+    # The lines of a copy are gone already, so copies are made anew here: near ones, with and without the passage.
+    left = docs.where("doc_id = 3 OR doc_id = 7 OR doc_id IS NULL").unionByName(text_docs([(1, body), (2, body)]))
+    got = Counter((r.doc_id, r.text) for r in remove_near_duplicates(spark, left, "").collect())
+    assert got == Counter({rows[2]: 1, rows[3]: 1, rows[4]: 1})
+
+
 def test_masks_cover_the_radius_and_crowded_buckets_lose_no_link(spark):
     masks = covering_masks(3)
     for _ in range(2000):
