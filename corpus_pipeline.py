@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a table, which is written
 before the next stage reads it.  All stages but the last return the columns of
-``docs``; ``n_chars`` follows the text where a stage changes it.  Documents without
-``doc_id`` pass through every stage.
+``docs``; ``n_chars`` follows the text where a stage changes it.  Rows without
+``doc_id`` or with a repeated one are documents like any other.
 """
 
 from __future__ import annotations
@@ -47,12 +47,16 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Keeps the document with the largest ``doc_id`` of each group of near duplicates.
 
     Shared lines are left in the document with the largest ``doc_id``, too, so they
-    don't go with the copies.
+    don't go with the copies.  Rows are told apart by a number of their own, since a
+    ``doc_id`` may be missing or come more than once.
     """
-    found = near_duplicates(docs).where("doc_id IS NOT NULL")
-    last = found.groupBy("component_id").agg(F.max("doc_id").alias("doc_id")).select("doc_id")
-    kept = docs.join(last, "doc_id", "left_semi").select(docs.columns)
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    rows = stored(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("__row"), "component_id"
+    )
+    last = F.max(F.struct("doc_id", "__row")).alias("last")  # a missing doc_id is the smallest
+    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(last)
+    return rows.join(kept.select("last.__row"), "__row", "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -165,12 +165,12 @@ def test_near_duplicates_equal_all_pairs(text_docs):
 def test_one_document_of_each_group_stays_with_its_shared_lines(spark, text_docs):
     passage = "A passage that several documents share, word for word."
     body, other = sentence(400), sentence(300)
-    rows = [(i, f"{body}\n{passage}") for i in (1, 2, 3)] + [(7, other), (None, "no id")]
+    rows = [(i, f"{body}\n{passage}") for i in (1, 2, 3)] + [(7, other), (7, other), (7, sentence(200)), (None, "no id"), (None, "no id")]
     docs = remove_shared_lines(spark, text_docs(rows), "")
     # The lines of a copy are gone already, so copies are made anew here: near ones, with and without the passage.
     left = docs.where("doc_id = 3 OR doc_id = 7 OR doc_id IS NULL").unionByName(text_docs([(1, body), (2, body)]))
     got = Counter((r.doc_id, r.text) for r in remove_near_duplicates(spark, left, "").collect())
-    assert got == Counter({rows[2]: 1, rows[3]: 1, rows[4]: 1})
+    assert got == Counter({rows[2]: 1, rows[3]: 1, rows[5]: 1, rows[6]: 1})
 
 
 def test_masks_cover_the_radius_and_crowded_buckets_lose_no_link(spark):
