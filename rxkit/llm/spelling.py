@@ -32,7 +32,7 @@ from rxkit.llm.texts import map_batches, stored
 #: A word: a run of letters of the Latin-1 range (which has two signs among its letters).
 LETTERS = "[A-Za-zÀ-ÿ]+"
 #: One task compares words of about this many letters in all.
-BLOCK_LETTERS = 100_000
+BLOCK_LETTERS = 40_000
 #: Bit-set words (of 64 bits) handled in one step of a look-up.
 STEP_WORDS = 1 << 15
 
@@ -110,7 +110,7 @@ def _near_in_block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def near_words(words: DataFrame, block_letters: int = BLOCK_LETTERS) -> DataFrame:
-    """``word, near, near_n`` for all pairs of ``words`` (``word, n``) that one edit apart, both ways."""
+    """``word, near, near_n`` for all pairs of ``words`` (``word, n``) that are one edit apart, both ways."""
     letters = F.length("word")
     # As the shorter word (or one of two equally long) and as the longer one.
     placed = words.select("*", F.explode(F.array(letters, letters - 1)).alias("length")).where("length > 0")
@@ -137,7 +137,10 @@ def near_words(words: DataFrame, block_letters: int = BLOCK_LETTERS) -> DataFram
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("other"),
     )
     member = member.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    pairs = member.groupBy("length", "group", "low", "high").applyInPandas(
+    # The rows are few and the work is large, so the number of tasks goes by the latter.
+    tasks = 1 + 4 * (words.agg(F.sum(letters)).first()[0] or 0) // block_letters
+    group = ["length", "group", "low", "high"]
+    pairs = member.repartition(tasks, *group).groupBy(*group).applyInPandas(
         _near_in_block, "word string, near string, near_n long"
     )
     return pairs.distinct()
