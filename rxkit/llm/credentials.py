@@ -279,7 +279,8 @@ def find_credentials_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many credentials of each kind the rules find in every document, and where all credentials are."""
     found = find_credentials(load_table(spark, data_dir, "documents").select("doc_id", "text"))
     ruled = F.filter("secrets", lambda s: ~s["learned"])
-    counts = [F.size(F.filter(ruled, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(ruled, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select(
         "doc_id", *counts, F.sha2(_places(ruled), 256).alias("base_sha256"), _places(F.col("secrets")).alias("spans")
     )
