@@ -7,29 +7,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxkit.functions import normal_key, utc_date
+from rxkit.functions import normal_key
 from rxkit.operators import latest_by
 from rxkit.plans.fills import CURRENT_SQL, fills_current_state
 from rxkit.plans.registry import VERSION_ORDER
+from rxkit.plans.supplies import SUPPLIES_SQL, as_date, held_at_once, supplies
 from rxkit.sources import load_table
 
 
-def _supplies(fills: DataFrame) -> DataFrame:
-    """Each fill of a known patient with at least one day of supply, once."""
-    return (
-        fills.where(F.col("patient_id").isNotNull() & (F.col("days_supply") >= 1))
-        .select(
-            "dispense_id",
-            "patient_id",
-            "npi",
-            normal_key("drug_name").alias("drug_name"),
-            F.unix_date(utc_date("filled_at")).cast("long").alias("day"),
-            F.col("days_supply").cast("long").alias("days"),
-        )
-        .dropDuplicates(["dispense_id"])
-    )
-
-
 def patient_adherence(fills: DataFrame) -> DataFrame:
     """Share of days with supply in hand per patient and drug; early refills are used up later.
 
@@ -37,7 +22,7 @@ def patient_adherence(fills: DataFrame) -> DataFrame:
     later.  So supply runs out at the running sum of days plus the largest lead that
     any fill so far had on the sum before it: two running windows, no loop.
     """
-    rows = _supplies(fills)
+    rows = supplies(fills)
     last_day = rows.agg(F.max("day")).scalar()
     so_far = Window.partitionBy("patient_id", "drug_name").orderBy("day", "dispense_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -63,17 +48,23 @@ def patient_adherence(fills: DataFrame) -> DataFrame:
 def overlapping_opioid_supplies(fills: DataFrame, catalog: DataFrame) -> DataFrame:
     """Patients who held opioids from two or more prescribers on the same days."""
     opioids = catalog.where("opioid_flag").select("drug_name").distinct()
-    held = _supplies(fills).where(F.col("npi").isNotNull()).join(opioids, "drug_name", "left_semi")
-    held = held.select("patient_id", "npi", F.explode(F.sequence("day", F.col("day") + F.col("days") - 1)).alias("day"))
-    shared = held.groupBy("patient_id", "day").agg(F.collect_set("npi").alias("npis")).where(F.size("npis") > 1)
-    per = shared.select("patient_id", "day", F.explode("npis").alias("npi")).groupBy("patient_id").agg(
-        F.min("day").alias("first"),
-        F.max("day").alias("last"),
-        F.count_distinct("day").alias("overlap_days"),
-        F.count_distinct("npi").alias("prescribers"),
+    held = supplies(fills).where(F.col("npi").isNotNull()).join(opioids, "drug_name", "left_semi")
+    # One interval for each unbroken stretch with supply from the same prescriber.
+    holder = F.struct("patient_id", "npi").alias("holder")
+    stretches = held_at_once(held.select(holder, "day", "days"), "holder").select(
+        "holder.patient_id", "holder.npi", "day", (F.col("until") - F.col("day")).alias("days")
+    )
+    shared = held_at_once(stretches, "patient_id").where("held > 1").drop("held")
+    per = shared.groupBy("patient_id").agg(
+        F.min("day").alias("first"), (F.max("until") - 1).alias("last"), F.sum(F.col("until") - F.col("day")).alias("overlap_days")
+    )
+    began = F.col("began")
+    involved = stretches.withColumnRenamed("day", "began").join(shared, "patient_id")
+    involved = involved.where((began < F.col("until")) & (F.col("day") < began + F.col("days")))
+    per = per.join(involved.groupBy("patient_id").agg(F.count_distinct("npi").alias("prescribers")), "patient_id")
+    return per.select(
+        "patient_id", as_date("first").alias("first_day"), as_date("last").alias("last_day"), "overlap_days", "prescribers"
     )
-    first, last = (F.date_from_unix_date(F.col(c).cast("int")).alias(f"{c}_day") for c in ("first", "last"))
-    return per.select("patient_id", first, last, "overlap_days", "prescribers")
 
 
 def fill_prescriber_asof(fills: DataFrame, registry: DataFrame) -> DataFrame:
@@ -190,15 +181,8 @@ def predict_specialty_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB).  Supply is followed day by day here, without running sums.
-_SUPPLIES = """
-supplies AS (
-  SELECT DISTINCT dispense_id, patient_id, npi, upper(regexp_replace(drug_name, '^\\s+|\\s+$', '', 'g')) AS drug_name,
-         CAST(filled_at AT TIME ZONE 'UTC' AS DATE) AS day, days_supply AS days
-  FROM patient_fills WHERE patient_id IS NOT NULL AND days_supply >= 1
-)"""
-
 PATIENT_ADHERENCE_SQL = f"""
-WITH RECURSIVE {_SUPPLIES},
+WITH RECURSIVE {SUPPLIES_SQL},
 e AS (SELECT max(day) AS last FROM supplies),
 o AS (
   SELECT *, row_number() OVER (PARTITION BY patient_id, drug_name ORDER BY day, dispense_id) AS i FROM supplies
@@ -218,7 +202,7 @@ FROM c
 """
 
 OVERLAPPING_OPIOID_SUPPLIES_SQL = f"""
-WITH {_SUPPLIES},
+WITH {SUPPLIES_SQL},
 h AS (
   SELECT DISTINCT patient_id, npi, day + CAST(unnest(range(days)) AS INTEGER) AS day
   FROM supplies WHERE npi IS NOT NULL AND drug_name IN (SELECT drug_name FROM drug_catalog WHERE opioid_flag)
