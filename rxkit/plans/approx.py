@@ -9,11 +9,15 @@ row per drug; it meets any error bound a sketch would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxkit.functions import normal_key
+from rxkit.functions import normal_key, utc_month
 from rxkit.plans.cleaning import load_clean_claims, with_clean_claims
+from rxkit.sinks import work_path
+from rxkit.sources import load_table
 
 
 def approx_distinct_prescribers_by_city(claims: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -53,6 +57,61 @@ def sample_claims_by_state(claims: DataFrame, fraction: float = 0.01, seed: int
     return picked.select("presc_id", "presc_state", "drug_name", "tx_cnt")
 
 
+def add_month_summaries(fills: DataFrame, folder: str, precision: int = 16) -> None:
+    """Store a summary of the prescribers of each month in ``folder`` that comes after the months it holds.
+
+    A summary is a theta sketch of at most 2 ** ``precision`` ids, however many
+    prescribers there are.  Only fills of the new months are read.
+    """
+    stored = month_summaries(fills.sparkSession, folder)
+    last = None if stored is None else stored.agg(F.max("month")).first()[0]
+    new = fills.where(F.col("npi").isNotNull())
+    if last is not None:
+        # A plain comparison with a timestamp, so that it reaches the file reader.
+        until = (last.replace(day=28) + timedelta(days=4)).replace(day=1)
+        new = new.where(F.col("filled_at") >= F.timestamp_seconds(F.lit((until - date(1970, 1, 1)).days * 86_400)))
+    summaries = new.groupBy(utc_month("filled_at").alias("month")).agg(
+        F.theta_sketch_agg("npi", F.lit(precision)).alias("prescribers")
+    )
+    summaries.repartition(1).write.mode("append").parquet(folder)
+
+
+def month_summaries(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The stored summaries (``month, prescribers``), or None if ``folder`` doesn't exist yet."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
+        return None
+    return spark.read.schema("month date, prescribers binary").parquet(folder)
+
+
+def prescribers_active_in_both_months(summaries: DataFrame) -> DataFrame:
+    """For any two months, the estimated number of prescribers active in each and in both.
+
+    The summaries are small and there is one per month, so comparing every two of them
+    reads no fills.
+    """
+    a, b = (summaries.select(F.col("month").alias(f"month_{x}"), F.col("prescribers").alias(x)) for x in "ab")
+    pairs = a.join(b, F.col("month_a") < F.col("month_b"))
+
+    def number(sketch: Column, name: str) -> Column:
+        return F.theta_sketch_estimate(sketch).alias(name)
+
+    return pairs.select(
+        "month_a",
+        "month_b",
+        number(F.col("a"), "active_a"),
+        number(F.col("b"), "active_b"),
+        number(F.theta_intersection("a", "b"), "active_in_both"),
+    )
+
+
+def prescribers_active_in_both_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarises the months of the table ``patient_fills`` in a new folder and compares them."""
+    folder = work_path(spark, "active-prescribers")
+    add_month_summaries(load_table(spark, data_dir, "patient_fills"), folder)
+    return prescribers_active_in_both_months(month_summaries(spark, folder))
+
+
 def approx_distinct_prescribers_by_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_prescribers_by_city(load_clean_claims(spark, data_dir))
 
