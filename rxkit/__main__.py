@@ -15,23 +15,12 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import pkgutil
 import sys
 
-_MODULES = [
-    "cleaning",
-    "reports",
-    "claims",
-    "catalog",
-    "cities",
-    "quality",
-    "registry",
-    "fills",
-    "approx",
-    "exports",
-    "pipeline",
-    "mining",
-    "steps",
-]
+from rxkit import plans
+
+_MODULES = [m.name for m in pkgutil.iter_modules(plans.__path__)]
 
 
 def available_jobs() -> dict:

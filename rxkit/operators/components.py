@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxkit.llm.texts import stored
+from rxkit.sinks.workspace import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxkit.plans import nearest, referrals, repair, warehouse
+from rxkit.plans import nearest, publication, referrals, repair, warehouse
 from rxkit.plans.cleaning import load_clean_claims
 from rxkit.sinks import work_path
 
@@ -12,6 +12,8 @@ from table_checks import assert_same_rows, duckdb_rows
 
 CASES = {
     "nearest": (nearest.nearest_city_with_prescriber_job, nearest.NEAREST_CITY_WITH_PRESCRIBER_SQL),
+    "regions": (nearest.underserved_regions_job, nearest.UNDERSERVED_REGIONS_SQL),
+    "publication": (publication.public_totals_job, publication.PUBLIC_TOTALS_SQL),
     "repair": (repair.repair_claim_names_job, repair.REPAIR_CLAIM_NAMES_SQL),
     "warehouse": (warehouse.build_claims_warehouse_job, warehouse.BUILD_CLAIMS_WAREHOUSE_SQL),
 }
@@ -100,3 +102,13 @@ def test_referral_scores_of_chains_and_circles(spark):
     )
     check_scores(referrals.referral_network_rank(fills).collect(), [(a, b, 1) for a, b in moves])
     assert referrals.referral_network_rank(fills.limit(0)).isEmpty()
+
+
+def test_a_chain_of_cities_is_one_region(spark):
+    # 40 km apart along a meridian, a gap, one more; two without a place on the map.
+    rows = [(i, "A", f"c{i}", i * 40 / 111.2, 10.0, i) for i in range(9, 0, -1)] + [(20, "A", "far", 30.0, 10.0, None)]
+    rows += [(21, "A", "lost", float("nan"), 10.0, 3), (22, "A", "gone", None, 10.0, 4), (23, "A", "Served", 0.5, 10.0, 99)]
+    cities = spark.createDataFrame(rows, "city_id long, state_id string, city string, lat double, lng double, population int")
+    claims = spark.createDataFrame([("A", "SERVED")], "presc_state string, presc_city string")
+    got = {r.city_id: tuple(r)[1:] for r in nearest.underserved_regions(cities, claims).collect()}
+    assert got == {i: (1, 9, 45) for i in range(1, 10)} | {20: (20, 1, None), 21: (21, 1, 3), 22: (22, 1, 4)}
