@@ -29,7 +29,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxkit.llm.texts import WORD_SPACE, map_batches, stored
+from rxkit.llm.texts import WORD_SPACE, map_batches
+from rxkit.sinks.workspace import stored
 from rxkit.sources.tables import load_table
 
 #: A key with more than this share of all probes goes into the index that every task gets.

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxkit.llm.texts import WORD, stored
+from rxkit.llm.texts import WORD
+from rxkit.sinks.workspace import stored
 from rxkit.sources.tables import load_table
 
 #: For each rate, the least value that may count as unusual.  A rate that is nearly always zero has no spread of its own.

@@ -28,7 +28,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxkit.llm.texts import Memo, held_out, map_batches, stored
+from rxkit.llm.texts import Memo, held_out, map_batches
+from rxkit.sinks.workspace import stored
 from rxkit.sources.tables import load_table
 
 #: Second-person pronouns in English, German, French and Spanish.
