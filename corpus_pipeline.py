@@ -17,8 +17,9 @@ from rxkit.llm.line_dedup import drop_shared_lines
 from rxkit.llm.packing import pack_documents
 from rxkit.llm.pseudonyms import pseudonymize
 from rxkit.llm.simhash import near_duplicates
-from rxkit.llm.texts import held_out, stored, tokenizer_file
+from rxkit.llm.texts import held_out, tokenizer_file
 from rxkit.llm.toxicity import fit_toxicity
+from rxkit.sinks.workspace import stored
 from rxkit.sources.tables import load_table
 
 #: Documents with at least this probability of being toxic go.
