@@ -23,7 +23,7 @@ from rxkit.operators import (
     rename_columns,
     select_columns,
 )
-from rxkit.plans.cleaning import CITY_COLUMNS, CLAIM_RENAMES, load_clean_cities, load_clean_claims, with_clean_claims
+from rxkit.plans.cleaning import CITY_COLUMNS, CLAIM_RENAMES, load_clean_cities, load_clean_claims, with_clean_claims, with_clean_tables
 from rxkit.sources import load_table, scan_parquet, table_path
 
 TABLES = ["us_cities", "presc_drug", "presc_registry", "rx_fills", "drug_catalog"]
@@ -183,3 +183,21 @@ SELECT *, CAST(dense_rank() OVER (PARTITION BY presc_state ORDER BY tx_cnt DESC
 FROM clean_claims
 """
 )
+
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (nppes_provider_last_org_name, nppes_provider_first_name) FROM presc_drug"
+
+JOIN_INNER_SQL = with_clean_tables(
+    """
+, counts AS (SELECT presc_state, presc_city, count(DISTINCT presc_id) AS presc_counts FROM clean_claims GROUP BY ALL)
+SELECT c.*, n.* FROM clean_cities c, counts n WHERE state_id = presc_state AND city = presc_city
+"""
+)
+
+GROUP_SUM_SQL = with_clean_claims(
+    "SELECT presc_state, presc_city, CAST(sum(tx_cnt) AS BIGINT) AS tx_counts FROM clean_claims GROUP BY ALL"
+)
+
+REPLACE_PATTERN_SQL = """
+SELECT npi, years_of_exp, CASE WHEN starts_with(years_of_exp, '=') THEN ' ' || substr(years_of_exp, 2) ELSE years_of_exp END
+FROM presc_drug
+"""

@@ -81,10 +81,10 @@ def scan_csv(
     header: bool = True,
     infer_schema: bool = False,
 ) -> DataFrame:
-    """Read CSV with a header.  A declared schema skips the inference pass."""
+    """Read CSV with a header.  A declared schema skips the inference pass; a header that differs from it is an error."""
     reader = spark.read.option("header", header).option("escape", '"').option("pathGlobFilter", CSV_GLOB)
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", False)
     else:
         reader = reader.option("inferSchema", infer_schema)
     # "NaN" text reads back as a floating-point NaN, as the writer emits it.
@@ -128,7 +128,8 @@ def load_folder(
     """Read every file of ``folder`` in one format, ignoring other endings.
 
     A single file path is accepted as well; its ending picks the reader.
-    Raises ``FolderFormatError`` when nothing matches.
+    Raises ``FolderFormatError`` when nothing matches.  CSV columns go by position, so
+    reading fails if a header names other columns than ``schema``, or in another order.
     """
     if fmt is None:
         fmt = detect_format(spark, folder)
@@ -142,6 +143,7 @@ def load_folder(
             raise FolderFormatError(f"no {fmt} file in {folder}")  # with a schema, Spark would return no rows
     if fmt == "csv":
         reader = reader.option("header", header).option("escape", '"').option("mode", "FAILFAST")
+        reader = reader.option("enforceSchema", False)
         if schema is None:
             reader = reader.option("inferSchema", True)
     if schema is not None:

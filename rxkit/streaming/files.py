@@ -3,7 +3,8 @@
 The file source remembers every file it has processed in the checkpoint,
 and the Parquet file sink commits each micro-batch's files through its own
 log, so a restart neither skips nor repeats a landed file.  The claim schema
-is declared, so no inference pass ever runs on arriving files.
+is declared, so no inference pass ever runs on arriving files, and a file whose header
+differs from it stops the stream.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ def claim_file_stream(spark: SparkSession, landing: str, max_files_per_trigger:
         .option("escape", '"')
         .option("pathGlobFilter", CSV_GLOB)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxkit.plans.cleaning import clean_cities, clean_claims
+from rxkit.plans.exports import export_partitioned, export_report
 from rxkit.plans.pipeline import build_city_report_table, refresh_city_report, run_reports
 from rxkit.plans.quality import SchemaMismatch
 from rxkit.plans.reports import city_report
@@ -68,6 +69,23 @@ def test_write_files_caps_files_and_refuses_existing_folder(spark):
     assert spark.read.orc(orc).count() == 1000
 
 
+@pytest.mark.parametrize("fmt", ["orc", "parquet"])
+def test_an_export_can_replace_the_one_before(spark, fmt):
+    path = work_path(spark, f"replaced_{fmt}")
+    assert export_report(spark.range(50), path, fmt).count() == 50
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        export_report(spark.range(3), path, fmt)
+    assert sorted(r.id for r in export_report(spark.range(100, 103), path, fmt, mode="overwrite").collect()) == [100, 101, 102]
+
+
+def test_a_partitioned_export_can_replace_the_one_before(spark):
+    path = work_path(spark, "replaced_by_state")
+    old = spark.createDataFrame([(1, "CA"), (2, "NY")], "n int, state string")
+    export_partitioned(old, path, "state")
+    new = spark.createDataFrame([(3, "CA")], "n int, state string")
+    assert [tuple(r) for r in export_partitioned(new, path, "state", mode="overwrite").collect()] == [(3, "CA")]
+
+
 def test_partitioned_table_appends_and_keeps_current_database(spark):
     db = f"t_{uuid.uuid4().hex[:8]}"
     before = spark.catalog.currentDatabase()

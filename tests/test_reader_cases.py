@@ -1,13 +1,19 @@
 """Odd claim folders and open sessions."""
 
+import csv
 import datetime as dt
+import glob
 
 import pytest
 
 from rxkit.operators import frames
 from rxkit.plans.approx import sample_claims_by_state
-from rxkit.sources.files import CLAIM_SCHEMA, FolderFormatError, load_folder
+from rxkit.plans.pipeline import run_reports
+from rxkit.sinks import work_path
+from rxkit.sources import load_table
+from rxkit.sources.files import CLAIM_SCHEMA, FolderFormatError, load_folder, scan_csv
 from rxkit.streaming import fills
+from rxkit.streaming.files import start_claim_file_ingest
 
 
 def test_doubled_quotes_and_upper_case_endings_are_read(spark, tmp_path):
@@ -29,6 +35,42 @@ def test_a_folder_without_csv_files_fails_with_a_schema_too(spark, tmp_path):
         load_folder(spark, str(tmp_path), fmt="csv", schema=CLAIM_SCHEMA)
 
 
+@pytest.fixture(scope="module")
+def claim_lines(spark, sf001):
+    """The header and some rows of a claim file, split into fields."""
+    folder = work_path(spark, "claims")
+    load_table(spark, sf001, "presc_drug").limit(50).coalesce(1).write.option("header", True).csv(folder)
+    (file,) = glob.glob(f"{folder}/*.csv")
+    with open(file, newline="") as lines:
+        return list(csv.reader(lines))
+
+
+def changed_headers(header):
+    city, state = header.index("nppes_provider_city"), header.index("nppes_provider_state")
+    swapped = list(header)
+    swapped[city], swapped[state] = swapped[state], swapped[city]
+    return {"swapped": swapped, "renamed": ["prescriber" if c == "npi" else c for c in header], "missing": header[:-1]}
+
+
+@pytest.mark.parametrize("change", ["none", "swapped", "renamed", "missing"])
+def test_claims_with_another_header_fail_every_load(spark, sf001, claim_lines, tmp_path, change):
+    header, *rows = claim_lines
+    header = changed_headers(header).get(change, header)
+    with open(tmp_path / "claims.csv", "w", newline="") as out:
+        csv.writer(out).writerows([header, *(row[: len(header)] for row in rows)])
+    loads = [
+        lambda: run_reports(spark, f"{sf001}/us_cities.parquet", str(tmp_path), work_path(spark, "reports")).collect(),
+        lambda: scan_csv(spark, str(tmp_path), CLAIM_SCHEMA).collect(),
+        lambda: start_claim_file_ingest(spark, str(tmp_path), work_path(spark, "t"), work_path(spark, "c")).awaitTermination(),
+    ]
+    for load in loads:
+        if change == "none":
+            load()
+        else:
+            with pytest.raises(Exception, match="(?i)header|reading file"):
+                load()
+
+
 def test_sessions_from_before_the_watermark_keep_all_their_fills(spark):
     start = dt.datetime(2023, 3, 1)
     rows = [(i, "O", 7, "A", start + dt.timedelta(hours=20 * i), start, 1.0) for i in range(30)]
