@@ -4,7 +4,8 @@ Documents become token ids with an end mark and, where longer than a sequence,
 are cut into pieces.  Pieces are then placed whole.  The rule looks at how many
 open sequences there are for each number of free places and puts a piece where the
 sum of the squares of these counts becomes smallest.  That keeps gaps of all sizes
-at hand, so nearly every later piece finds a gap that it fills exactly.
+at hand, so nearly every later piece finds a gap that it fills exactly.  A new sequence
+is opened only for a piece that fits into none.
 
 Only ids, lengths and positions of pieces are shuffled, never texts or tokens.
 Pieces are dealt to tasks at random, a fixed number to each, and every task packs
@@ -122,8 +123,8 @@ def place(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         change = np.where(count[length:] > 0, 1 - 2 * count[length:], 2 * size + 2 * used + 2)
         change[1:] += 2 * count[1 : size - length + 1] + 1
         best = int(change.argmin())
-        # A new sequence adds one to the count of its own gap.
-        if count[length + best] and change[best] <= 2 * count[size - length] + 1:
+        # A new sequence is opened only if the piece fits into none.
+        if count[length + best]:
             gap = length + best
             count[gap] -= 1
             sequence[i] = open_at[gap].pop()

@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -130,9 +131,10 @@ def test_packing_keeps_all_tokens_and_wastes_little(text_docs, vocabulary):
     packed = pack_documents(text_docs(ROWS), path, size=512).collect()
     expected = Counter()
     for i, t in ROWS:
-        n = len(library.encode(t or "", add_special_tokens=False).ids) + 1
-        expected.update((i, p, 512 * p, min(512, n - 512 * p)) for p in range(-(-n // 512)))
-    assert Counter(tuple(r)[:4] for r in packed) == expected
+        ids = np.array([*library.encode(t or "", add_special_tokens=False).ids, 1], "<u4")
+        pieces = [ids[at : at + 512] for at in range(0, len(ids), 512)]
+        expected.update((i, p, 512 * p, len(part), zlib.crc32(part.tobytes())) for p, part in enumerate(pieces))
+    assert Counter(tuple(r)[:5] for r in packed) == expected
     sequences = defaultdict(list)
     for r in packed:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -143,7 +145,9 @@ def test_packing_keeps_all_tokens_and_wastes_little(text_docs, vocabulary):
             end += length
         assert end <= 512
     lengths = -np.sort(-np.minimum(4096, np.random.default_rng(2).lognormal(6, 1.2, 3000).astype(int) + 1))
-    assert place(lengths, 4096)[0].max() + 1 <= 1.01 * lengths.sum() / 4096
+    even = -np.sort(-np.random.default_rng(3).integers(1, 4097, 20_000))
+    for some in (lengths, even):
+        assert place(some, 4096)[0].max() + 1 <= 1.01 * some.sum() / 4096
 
 
 def test_near_duplicates_equal_all_pairs(text_docs):
