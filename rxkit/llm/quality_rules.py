@@ -3,9 +3,11 @@
 Fixed cutoffs suit one language or source and fail the next.  Here every document
 gets a few rates, each language and source gets a quantile sketch of each rate, and
 a document fails where one of its rates lies far outside of what is usual for its
-kind.  Sketches merge, so partial ones are built next to the data, and sources with
-few documents borrow the merged sketch of their language.  All of it runs as
-built-in expressions.
+kind.  Usual is what lies below the first wide gap between the upper quantiles; without
+such a gap, all of it.  Sketches merge, so partial ones are built next to the data, and
+the merged sketch of a language backs its sources: the fewer documents one has, the more
+it goes by the language, and none may stray too far from it, so a source that is mostly
+junk doesn't set its own standard.  All of it runs as built-in expressions.
 
 Defined results for odd input: null and empty texts have no words, all counts are 0
 and they fail; a null language or source is a kind of its own; repeated rows get
@@ -17,12 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxkit.llm.texts import WORD
+from rxkit.llm.texts import WORD, WORD_SPACE
 from rxkit.sinks.workspace import stored
 from rxkit.sources.tables import load_table
 
-#: For each rate, the least value that may count as unusual.  A rate that is nearly always zero has no spread of its own.
-LEAST_UNUSUAL = {"symbol_rate": 0.03, "shout_rate": 0.2, "repeat_rate": 0.3, "dup_line_rate": 0.5}
+#: The rates, and for each a step small enough to mean nothing.  Ratios between rates are taken after adding it.
+SMALL_STEP = {"symbol_rate": 0.03, "shout_rate": 0.2, "repeat_rate": 0.3, "dup_line_rate": 0.5}
+#: Quantiles among which a gap is looked for.
+UPPER_RANKS = [0.5 + i / 100 for i in range(51)]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -56,10 +60,12 @@ def text_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         *keep,
-        F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("__words"),
+        # Only the first and the last piece can be empty.
+        F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("__words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("__lines"),
-        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count(text, F.lit("!")).cast("long").alias("n_shouts"),
+        F.length(F.translate(text, WORD_SPACE, "")).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+        (F.length(text) - F.length(F.translate(text, "!", ""))).cast("long").alias("n_shouts"),
     )
     windows = F.greatest(F.size("__words") - 2, F.lit(0))
     first, second, third = (F.slice("__words", F.lit(i), windows) for i in (1, 2, 3))
@@ -68,7 +74,7 @@ def text_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
     return rows.select(
         *keep,
         F.size("__words").cast("long").alias("n_words"),
-        _total(F.transform("__words", F.length)).alias("word_chars"),
+        "word_chars",
         "n_symbols",
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
         _repeat_words("__windows").alias("n_repeat_words"),
@@ -77,27 +83,39 @@ def text_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def kind_thresholds(rated: DataFrame, least_docs: int = 200, spread: float = 4.0) -> DataFrame:
-    """``lang, source`` and the highest usual value of each rate.
+def _limit(sketch: str, step: float, spread: float) -> Column:
+    """``spread`` times the highest usual rate of a sketch, with ``step`` added to all rates."""
+    values = F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, UPPER_RANKS)))
+    values = F.transform(values, lambda v: v + step)
+    below_gaps = F.zip_with(
+        F.slice(values, 1, len(UPPER_RANKS) - 1), F.slice(values, 2, len(UPPER_RANKS) - 1),
+        lambda below, above: F.when(above >= spread * below, below),
+    )
+    return spread * F.coalesce(F.array_min(below_gaps), F.element_at(values, -1))
+
 
-    That is the third quartile plus ``spread`` times the distance between the
-    median and the third quartile, or ``LEAST_UNUSUAL`` if that is more.
+def kind_thresholds(rated: DataFrame, few_docs: int = 200, spread: float = 2.0, apart: float = 3.0) -> DataFrame:
+    """``lang, source`` and the highest acceptable value of each rate.
+
+    A source of ``few_docs`` documents goes half by its own limit and half by that of its
+    language, and no source may exceed the latter more than ``apart`` times.
     """
-    rates = list(LEAST_UNUSUAL)
+    rates = list(SMALL_STEP)
     own = rated.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in rates]
     )
-    whole = own.groupBy(F.col("lang").alias("whole_lang")).agg(
-        *[F.kll_merge_agg_double(r).alias(f"whole_{r}") for r in rates]
-    )
-    both = own.join(whole, F.col("lang").eqNullSafe(F.col("whole_lang")))
+    whole = own.groupBy(F.col("lang").alias("whole_lang")).agg(*[F.kll_merge_agg_double(r).alias(r) for r in rates])
+    limits = [own.select("lang", "source", "n", *[_limit(r, SMALL_STEP[r], spread).alias(r) for r in rates])]
+    limits.append(whole.select("whole_lang", *[_limit(r, SMALL_STEP[r], spread).alias(f"whole_{r}") for r in rates]))
+    both = limits[0].join(limits[1], F.col("lang").eqNullSafe(F.col("whole_lang")))
+    weight = F.col("n") / (F.col("n") + few_docs)
 
-    def highest(rate: str) -> Column:
-        sketch = F.when(F.col("n") >= least_docs, F.col(rate)).otherwise(F.col(f"whole_{rate}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        return F.greatest(upper + spread * (upper - middle), F.lit(LEAST_UNUSUAL[rate])).alias(f"most_{rate}")
+    def most(rate: str) -> Column:
+        language = F.col(f"whole_{rate}")
+        blended = F.pow(rate, weight) * F.pow(language, 1 - weight)
+        return (F.least(blended, apart * language) - SMALL_STEP[rate]).alias(f"most_{rate}")
 
-    return both.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), *map(highest, rates))
+    return both.select(F.col("lang").alias("__lang"), F.col("source").alias("__source"), *map(most, rates))
 
 
 def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: int = 50) -> DataFrame:
@@ -126,10 +144,10 @@ def judge_quality(docs: DataFrame, least_words: int = 50, most_repeated: int = 5
     usual = kind_thresholds(counted.where(~F.col("base_failed")))
     same_kind = F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source"))
     fine = ~F.col("base_failed")
-    for r in LEAST_UNUSUAL:
+    for r in SMALL_STEP:
         fine &= F.col(r) <= F.col(f"most_{r}")
     judged = counted.join(usual, same_kind, "left")
-    return judged.select("doc_id", *COUNTS, "base_failed", F.coalesce(fine, F.lit(False)).alias("kept"), *LEAST_UNUSUAL)
+    return judged.select("doc_id", *COUNTS, "base_failed", F.coalesce(fine, F.lit(False)).alias("kept"), *SMALL_STEP)
 
 
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
