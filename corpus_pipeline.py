@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns a table, which is written
 before the next stage reads it.  All stages but the last return the columns of
 ``docs``; ``n_chars`` follows the text where a stage changes it.  Rows without
-``doc_id`` or with a repeated one are documents like any other.
+``doc_id`` or with a repeated one are documents like any other; an empty table gives
+no sequence.
 """
 
 from __future__ import annotations
@@ -45,19 +46,21 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the largest ``doc_id`` of each group of near duplicates.
+    """Keeps the longest document of each group of near duplicates; of equals, the one with the largest ``doc_id``.
 
-    Shared lines are left in the document with the largest ``doc_id``, too, so they
-    don't go with the copies.  Rows are told apart by a number of their own, since a
-    ``doc_id`` may be missing or come more than once.
+    The stage before leaves a shared line in one document only.  Where that document has
+    near duplicates without the line, it is the longer one, so the line stays with it.
+    Rows are told apart by a number of their own, since a ``doc_id`` may be missing or
+    come more than once.
     """
     rows = stored(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(
         F.col("doc_id").alias("__row"), "component_id"
     )
-    last = F.max(F.struct("doc_id", "__row")).alias("last")  # a missing doc_id is the smallest
-    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(last)
-    return rows.join(kept.select("last.__row"), "__row", "left_semi").select(docs.columns)
+    best = F.max(F.struct("__size", "doc_id", "__row")).alias("best")  # a missing doc_id is the smallest
+    sizes = rows.select("__row", "doc_id", F.length("text").alias("__size"))
+    kept = sizes.join(groups, "__row").groupBy("component_id").agg(best)
+    return rows.join(kept.select("best.__row"), "__row", "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
