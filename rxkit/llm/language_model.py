@@ -3,17 +3,17 @@
 Every context has a restaurant: each word that follows the context is a customer,
 who joins a table serving that word or opens a new one.  A new table sends a
 customer to the restaurant that all contexts share, so words that follow many
-different contexts are likely after new ones, too.  The context of a word is the last
-byte of the word before it (endings carry inflection, punctuation and language), so
-there are 256 contexts at most, and the totals that tie all restaurants together
-stay small however large the corpus is.
+different contexts are likely after new ones, too.  The context of a word is the word
+before it.  Previous words are dealt to ``CONTEXTS`` restaurants by hash: a frequent one
+shares its restaurant with rare ones at most, and the totals that tie all restaurants
+together stay small however large the corpus is.
 
 How many tables serve a word is unknown; Gibbs sweeps sample it, and the predictive
 probabilities of several sweeps are averaged.  In a sweep, every word's customers
 leave and are seated anew, given the totals of the sweep before.  Sweeps are seeded
 by shard and repeated where needed instead of being stored.
 
-Words are known by 56-bit hashes.  Tasks count the pairs of word and context of a batch
+Words are known by 48-bit hashes.  Tasks count the pairs of word and context of a batch
 and send them, packed and sorted, to the shards of the vocabulary.  To score, they
 look the most frequent pairs up in a small table that every task has and send the
 others to the shards, which answer with sums per document.
@@ -27,9 +27,8 @@ files, whose rows keep their order when a lost task is run again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -42,8 +41,10 @@ from rxkit.llm.texts import held_out
 from rxkit.sinks.workspace import stored
 from rxkit.sources.tables import load_table
 
-START, CONTEXTS = 32, 256  # a space never ends a word
-END = np.uint64(xxhash.xxh3_64_intdigest(b"\n") >> 8 << 8)
+#: Previous words share this many restaurants, by hash.
+CONTEXTS = 1 << 16
+_CONTEXT, _CONTEXT_BITS = np.uint64(CONTEXTS - 1), np.uint64(16)
+END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 #: No more pairs than this can each make up more than 1 / HEAD of all tokens.
 HEAD = 100_000
 BYTES_PER_SHARD = 64 << 20
@@ -51,13 +52,12 @@ STRENGTH = 1.0
 
 
 def text_keys(text: str | None) -> np.ndarray:
-    """One number per token: 56 bits for the word, 8 for its context."""
+    """One number per token: 48 bits for the word, 16 for the word before it (the end mark, at the start)."""
     words = (text or "").encode().lower().split()  # bytes: A-Z and the six ASCII white-space characters only
     keys = np.empty(len(words) + 1, np.uint64)
     keys[:-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     keys[-1] = END
-    ends = np.fromiter(map(itemgetter(-1), words), np.uint64, len(words))
-    return (keys & ~np.uint64(255)) | np.concatenate([np.array([START], np.uint64), ends])
+    return (keys & ~_CONTEXT) | (np.roll(keys, 1) & _CONTEXT)
 
 
 def shard_starts(shards: int) -> np.ndarray:
@@ -94,9 +94,9 @@ class Shard:
     """The sorted pairs of one shard and how often each was met."""
 
     def __init__(self, number: int, keys: np.ndarray, counts: np.ndarray):
-        self.number, self.keys, self.counts = number, keys, counts.astype(np.int64)
-        self.context = (keys & np.uint64(255)).astype(np.int64)
-        words = keys >> np.uint64(8)
+        self.number, self.keys, self.counts = number, keys, counts
+        self.context = (keys & _CONTEXT).astype(np.int64)
+        words = keys >> _CONTEXT_BITS
         self.first = np.flatnonzero(np.append(True, words[1:] != words[:-1])) if len(keys) else np.zeros(0, np.int64)
         self.words = words[self.first]
         self.word = np.repeat(np.arange(len(self.first)), np.diff(np.append(self.first, len(keys))))
@@ -155,10 +155,10 @@ class Predictor:
 
     def predict(self, keys: np.ndarray) -> np.ndarray:
         """Rows of (model's log10, baseline's log10, is the word known)."""
-        context = (keys & np.uint64(255)).astype(np.int64)
+        context = (keys & _CONTEXT).astype(np.int64)
         out = np.stack([self.unknown[context], np.full(len(keys), self.base_unknown), np.zeros(len(keys))], axis=1)
         if len(self.shard.keys):
-            words = keys >> np.uint64(8)
+            words = keys >> _CONTEXT_BITS
             word = np.minimum(np.searchsorted(self.shard.words, words), len(self.shard.words) - 1)
             known = self.shard.words[word] == words
             word = word[known]
@@ -174,7 +174,7 @@ class Predictor:
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[Shard]:
     for batch in batches:
         for row in batch.itertuples():
-            yield Shard(row.shard, np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.uint32))
+            yield Shard(row.shard, np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int64))
 
 
 class PitmanYorModel:
@@ -183,11 +183,11 @@ class PitmanYorModel:
     def __init__(self, pairs: DataFrame, shards: int, sweeps: int = 4, burn_in: int = 1):
         self.pairs, self.shards, self.burn_in = pairs, shards, burn_in
 
-        def start(batches):
-            for shard in _shards(batches):
-                once, twice = ([int((c == n).sum()) for c in (shard.by_word(shard.counts), shard.counts)] for n in (1, 2))
-                rows = [shard.by_context(shard.counts), shard.by_context(np.ones(len(shard.keys)))]
-                yield _numbers([*rows[0], *rows[1], len(shard.words), *once, *twice])
+        def start(shard: Shard) -> np.ndarray:
+            counts = (shard.by_word(shard.counts), shard.counts)
+            once, twice = ([(c == n).sum() for c in counts] for n in (1, 2))
+            customers, tables = shard.by_context(shard.counts), shard.by_context(np.ones(len(shard.keys)))
+            return np.concatenate([customers, tables, [len(shard.words)], once, twice])
 
         first = self._sums(start)
         once, twice = first[-4:-2], first[-2:]
@@ -197,15 +197,20 @@ class PitmanYorModel:
         for _ in range(sweeps):
             totals = self.totals
 
-            def seat(batches, totals=totals):
-                for shard in _shards(batches):
-                    yield _numbers(shard.by_context(shard.sample(totals)[-1]))
+            def seat(shard: Shard, totals: Totals = totals) -> np.ndarray:
+                return shard.by_context(shard.sample(totals)[-1])
 
             self.totals = Totals(totals.customers, totals.words, totals.discounts, [*totals.tables, self._sums(seat)])
 
-    def _sums(self, numbers) -> np.ndarray:
-        """Adds up the numbered figures of all shards; there are a few hundred, whatever the corpus."""
-        rows = self.pairs.mapInPandas(numbers, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    def _sums(self, figures: Callable[[Shard], np.ndarray]) -> np.ndarray:
+        """Adds up the figures of all shards, in each task first; their number doesn't grow with the corpus."""
+
+        def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = sum(map(figures, _shards(batches)), start=np.float64(0))
+            if total.ndim:
+                yield pd.DataFrame({"place": np.arange(len(total), dtype=np.int32), "value": total})
+
+        rows = self.pairs.mapInPandas(add_up, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
         found = rows.toPandas().sort_values("place")["value"].to_numpy()
         return found if len(found) else np.zeros(2 * CONTEXTS + 5)
 
@@ -265,14 +270,14 @@ class PitmanYorModel:
                 rows = []
                 for row in batch.itertuples():
                     if row.counts is not None:
-                        shard = Shard(row.shard, np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.uint32))
+                        shard = Shard(row.shard, np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int64))
                         number, predictor = row.shard, Predictor(shard, totals, burn_in)
                         continue
                     if row.ids is not None:  # a batch's own figures pass through
                         rows.append((row.batch, None, row.ids, row.sums))
                         continue
                     if number != row.shard:  # no pair of this shard was learned
-                        empty = Shard(row.shard, np.zeros(0, np.uint64), np.zeros(0, np.uint32))
+                        empty = Shard(row.shard, np.zeros(0, np.uint64), np.zeros(0, np.int64))
                         number, predictor = row.shard, Predictor(empty, totals, burn_in)
                     found = predictor.predict(np.frombuffer(row.keys, np.uint64))
                     sums = np.add.reduceat(found, np.frombuffer(row.first, np.uint32).astype(np.int64))
@@ -309,10 +314,6 @@ class PitmanYorModel:
         )
 
 
-def _numbers(values) -> pd.DataFrame:
-    return pd.DataFrame({"place": np.arange(len(values), dtype=np.int32), "value": np.asarray(values, np.float64)})
-
-
 def fit_language_model(docs: DataFrame, sweeps: int = 4, burn_in: int = 1) -> PitmanYorModel:
     """Learns from every text of ``docs``."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -335,7 +336,7 @@ def fit_language_model(docs: DataFrame, sweeps: int = 4, burn_in: int = 1) -> Pi
         order = np.argsort(keys, kind="stable")
         keys, counts = keys[order], counts[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        summed = np.add.reduceat(counts, first, dtype=np.uint32)
+        summed = np.add.reduceat(counts, first, dtype=np.int64)
         return pd.DataFrame({"shard": [key[0]], "keys": [keys[first].tobytes()], "counts": [summed.tobytes()]})
 
     packed = "shard int, keys binary, counts binary"
