@@ -32,6 +32,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,10 +172,11 @@ class Predictor:
         return out
 
 
-def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[Shard]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    """The stored shards one after another, without copying their bytes."""
     for batch in batches:
-        for row in batch.itertuples():
-            yield Shard(row.shard, np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int64))
+        for number, keys, counts in zip(*(batch.column(c) for c in ("shard", "keys", "counts")), strict=True):
+            yield Shard(number.as_py(), np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.int64))
 
 
 class PitmanYorModel:
@@ -205,12 +207,12 @@ class PitmanYorModel:
     def _sums(self, figures: Callable[[Shard], np.ndarray]) -> np.ndarray:
         """Adds up the figures of all shards, in each task first; their number doesn't grow with the corpus."""
 
-        def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = sum(map(figures, _shards(batches)), start=np.float64(0))
             if total.ndim:
-                yield pd.DataFrame({"place": np.arange(len(total), dtype=np.int32), "value": total})
+                yield pa.RecordBatch.from_pydict({"place": np.arange(len(total), dtype=np.int32), "value": total})
 
-        rows = self.pairs.mapInPandas(add_up, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
+        rows = self.pairs.mapInArrow(add_up, "place int, value double").groupBy("place").agg(F.sum("value").alias("value"))
         found = rows.toPandas().sort_values("place")["value"].to_numpy()
         return found if len(found) else np.zeros(2 * CONTEXTS + 5)
 
@@ -222,9 +224,9 @@ class PitmanYorModel:
             for shard in _shards(batches):
                 keys = shard.keys[shard.counts * HEAD > totals.tokens]
                 model, base, _ = Predictor(shard, totals, burn_in).predict(keys).T
-                yield pd.DataFrame({"key": keys.view(np.int64), "model": model, "base": base})
+                yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "model": model, "base": base})
 
-        found = self.pairs.mapInPandas(frequent, "key long, model double, base double").toPandas()
+        found = self.pairs.mapInArrow(frequent, "key long, model double, base double").toPandas()
         keys = found["key"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         return keys[order], found[["model", "base"]].assign(known=1.0).to_numpy(np.float64)[order]
