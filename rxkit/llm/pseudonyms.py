@@ -1,6 +1,6 @@
 """Pseudonyms for personal data that keep its format.
 
-Card, telephone and social security numbers, network addresses and dates are found
+Card, telephone, bank account and social security numbers, network addresses and dates are found
 by pattern and validated, then permuted by a keyed Feistel network over exactly
 the valid values of their format.  A number thus becomes another valid number,
 never two the same one, and equal values get equal pseudonyms in all documents.
@@ -9,6 +9,9 @@ digests in their format.  All of it runs as built-in expressions.
 
 The key becomes part of the query plan, so keep event logs as private as the key.
 
+Some parts stay: the time of day after a date, a telephone extension, and the country and
+letters of a bank account.  So do dates before 1800, which belong to nobody alive.
+
 Defined results for odd input: a null text stays null with nothing replaced; numbers
 that fail validation stay as they are; repeated rows get equal results; an empty
 table gives an empty result.  A column named ``n_private`` is replaced.
@@ -30,21 +33,34 @@ ROUNDS = 8
 ERA, CENTURY = ("1800-01-01", 189, 773), ("2000-01-01", 75, 487)
 MONTH = (
     r"(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?"
-    r"|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
+    r"|Aug(?:ust)?|Sep(?:t|tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
 )
 DATES = [
     r"\d{4}-\d\d-\d\d", r"\d{4}/\d\d/\d\d", rf"\d{{1,2}} {MONTH} \d{{4}}", rf"{MONTH} \d{{1,2}}, \d{{4}}",
     r"\d{1,2}/\d{1,2}/(?:\d\d)?\d\d", r"\d{1,2}\.\d{1,2}\.\d{4}", r"\d\d\.\d\d\.\d\d", r"\d{1,2}-\d{1,2}-\d{4}",
 ]
 
+#: Length of an international bank account number (IBAN), and the countries that use it.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+ACCOUNTS = "|".join(rf"(?:{c.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in ACCOUNT_LENGTHS.items())
+
 #: What each kind looks like.  None begins inside a word or number, so long runs are passed over once.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "credential": r"(?i:(?<!\w)(?:password|passwd|token|secret|api_?key) ?[=:] ?\"?)[^\s\"]{8,}",
     "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "phone": r"(?<![\w.+-])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])",
+    "account": rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:{ACCOUNTS})(?!\w)",
+    "phone": (
+        r"(?<![\w.+-])(?:\+?1[ .-]?)?(?:(?:\(\d{3}\) ?|\d{3}[ .-])[2-9]\d\d[ .-]\d{4}|[2-9]\d\d[2-9]\d{6})"
+        r"(?:(?=x\d)|(?![\w-]))"
+    ),
     "social": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
-    "date": rf"(?<![\w./-])(?:{'|'.join(DATES)})(?![\w/-]|\.\d)",
+    "date": rf"(?<![\w./-])(?:{'|'.join(DATES)})(?:(?=T\d\d:)|(?![\w/-]|\.\d))",
     "address": r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
@@ -117,17 +133,21 @@ def _number(text: Column, start: int, length: int) -> Column:
     return F.substring(text, start, length).cast("long")
 
 
+def _permuted_digits(digits: Column, key: str, kind: str) -> Column:
+    """Another number of as many digits, at most 36; null for fewer than two."""
+    low = F.floor(F.length(digits) / 2).cast("int")
+    high = F.length(digits) - low
+    lefts, rights = (F.pow(F.lit(10), x).cast("long") for x in (high, low))
+    left, right = F.left(digits, high).try_cast("long"), F.right(digits, low).try_cast("long")
+    return _let(permute(left, right, lefts, rights, key, kind), lambda p: F.concat(_padded(p["left"], high), _padded(p["right"], low)))
+
+
 def _card(value: Column, key: str) -> Column:
     """Keeps the first digit and the length; the last digit checks the others."""
 
     def renumber(digits: Column) -> Column:
-        n = F.length(digits) - 2
-        low = F.floor(n / 2)
-        lefts, rights = (F.pow(F.lit(10), x).cast("long") for x in (n - low, low))
-        left = F.substr(digits, F.lit(2), n - low)
-        right = F.substr(digits, (n - low + 2).cast("int"), low.cast("int"))
-        pair = permute(left, right, lefts, rights, key, "card")
-        body = _let(pair, lambda p: F.concat(F.substring(digits, 1, 1), _padded(p["left"], (n - low).cast("int")), _padded(p["right"], low.cast("int"))))
+        inner = _permuted_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), key, "card")
+        body = _let(inner, lambda x: F.concat(F.substring(digits, 1, 1), x))
         checked = F.transform(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.concat(body, d))
         return F.when(_luhn(digits), _refill(value, F.filter(checked, _luhn)[0]))
 
@@ -138,6 +158,26 @@ def _luhn(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def _remainder(account: Column) -> Column:
+    """The remainder by 97 of a number in which letters stand for 10 to 35."""
+
+    def add(rest: Column, c: Column) -> Column:
+        return (rest * F.when(c.rlike("[A-Z]"), 100).otherwise(10) + F.conv(c, 36, 10).cast("int")) % 97
+
+    return F.aggregate(F.split(F.replace(account, F.lit(" "), F.lit("")), ""), F.lit(0), add)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Keeps the country and all letters; the two digits after the country check the rest."""
+    country, check = F.substring(value, 1, 2), F.substring(value, 3, 2)
+    rest = F.substr(value, F.lit(5))
+    valid = check.between("02", "98") & (_remainder(F.concat(rest, country, check)) == 1)
+    new = _let(_permuted_digits(_digits(rest), key, "account"), lambda digits: _refill(rest, digits))
+    return F.when(
+        valid, _let(new, lambda x: F.concat(country, _padded(98 - _remainder(F.concat(x, country, F.lit("00"))), 2), x))
+    )
+
+
 def _phone(value: Column, key: str) -> Column:
     """Exchanges stay between 200 and 999, and so do areas, unless they are below 200 before."""
 
@@ -204,6 +244,7 @@ def _date(value: Column, key: str) -> Column:
 
     Of two numbers before the year, the first is the day unless only the month fits.
     """
+    value = F.regexp_replace(value, "Sept(?!e)", "Sep")
     month_first = value.rlike(r"^\d{1,2}[/.-](?:1[3-9]|[23]\d)[/.-]")
     short = value.rlike(r"^\d{1,2}[/.-]\d{1,2}[/.-]\d\d$")
     start, lefts, rights = (F.when(short, F.lit(c)).otherwise(F.lit(e)) for c, e in zip(CENTURY, ERA, strict=True))
@@ -245,6 +286,7 @@ KINDS: dict[str, Callable[[Column, str], Column]] = {
     "email": _email,
     "credential": _credential,
     "access_key": _access_key,
+    "account": _account,
     "phone": _phone,
     "social": _social,
     "date": _date,
@@ -331,7 +373,12 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     pattern = "|".join([NUMBERS, *[PATTERNS[kind] for kind in kinds]])
 
     def new(value: Column) -> Column:
-        return F.when(value.rlike(f"^(?:{NUMBERS})$"), _numbers(value, key)).otherwise(_result(value, pseudonym(value, key, kinds)))
+        # What only looks like a bank account may hold other numbers.
+        valid = _result(value, pseudonym(value, key, kinds))
+        numbers = value.rlike(f"^(?:{NUMBERS})$")
+        other = value.rlike(f"^(?:{PATTERNS['account']})$")
+        found = F.when(~numbers, valid)
+        return _let(found, lambda f: F.when(numbers | (other & (f["n"] == 0)), _numbers(value, key)).otherwise(f))
 
     # Few texts hold anything; only those are cut up.
     done = docs.withColumn("__done", F.when(F.col("text").rlike(pattern), _swap(F.col("text"), pattern, new, _unchanged)))

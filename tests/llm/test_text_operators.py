@@ -243,14 +243,20 @@ def test_toxicity_on_unseen_documents(spark, text_docs):
 @pytest.mark.parametrize(
     ("value", "shape"),
     [
-        # All values are made up; the card number only passes the check digit.
+        # All values are made up; the card and account numbers only pass their checks.
         ("4111 1111 1111 1111", r"4\d{3} \d{4} \d{4} \d{4}"),
         ("+1 (212) 555-0147", r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}"),
         ("+1 (017) 555-7713", r"\+1 \([01]\d\d\) [2-9]\d\d-\d{4}"),
         ("415 555 2671", r"[2-9]\d\d [2-9]\d\d \d{4}"),
+        ("4155552671", r"[2-9]\d\d[2-9]\d{6}"),
+        ("415-555-2671x12", r"[2-9]\d\d-[2-9]\d\d-\d{4}x12"),
+        ("DE89 3704 0044 0532 0130 00", r"DE\d\d( \d{4}){4} \d\d"),
+        ("GB82WEST12345698765432", r"GB\d\dWEST\d{14}"),
         ("078-05-1120", r"\d{3}-\d\d-\d{4}"),
         ("10.20.30.40", r"\d+\.\d+\.\d+\.\d+"),
         ("1987-06-05", r"\d{4}-[01]\d-[0-3]\d"),
+        ("1987-06-05T10:00:00Z", r"\d{4}-[01]\d-[0-3]\dT10:00:00Z"),
+        ("Sept 5, 1987", r"[A-Z][a-z][a-z] [1-3]?\d, \d{4}"),
         ("25/12/1987", r"[0-3]\d/[01]\d/\d{4}"),
         ("12/25/1987", r"[01]\d/(1[3-9]|[23]\d)/\d{4}"),
         ("5.6.1987", r"[1-3]?\d\.1?\d\.\d{4}"),
@@ -294,3 +300,19 @@ def test_pseudonyms_are_one_to_one_and_valid(spark):
     cards = spark.range(300).select(F.concat(F.lit("41111111111"), F.lpad(F.col("id").cast("string"), 5, "0")).alias("v")).where("luhn_check(v)")
     new = cards.select(pseudonym(F.col("v"), "k").alias("p"))
     assert new.where("luhn_check(p)").distinct().count() == cards.count() > 20
+
+
+def test_account_numbers_stay_valid_and_distinct(spark, text_docs):
+    def valid(number):
+        return int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+    # Made-up accounts of one bank with the check number that belongs to them.
+    bodies = [f"WEST123456{i:08d}" for i in range(300)]
+    checks = [98 - int("".join(str(int(c, 36)) for c in b + "GB00")) % 97 for b in bodies]
+    old = [f"GB{c:02d}{b}" for c, b in zip(checks, bodies, strict=True)]
+    new = [r.text for r in pseudonymize(text_docs(list(enumerate(old))), "a key").collect()]
+    assert all(map(valid, old + new)) and len(set(new)) == 300 and not set(new) & set(old)
+    # A wrong check number leaves the text, but not a card in it.
+    odd = ["DE88 3704 0044 0532 0130 00", "NO12 4111 1111 111", "DE12 4111 1111 1111 1111 99"]
+    got = [r.text for r in pseudonymize(text_docs(list(enumerate(odd))), "a key").orderBy("doc_id").collect()]
+    assert got[:2] == odd[:2] and got[2] != odd[2] and got[2].startswith("DE12 4")
