@@ -49,6 +49,8 @@ END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 #: No more pairs than this can each make up more than 1 / HEAD of all tokens.
 HEAD = 100_000
 BYTES_PER_SHARD = 16 << 20
+#: Tasks turn about this many characters into keys at once, however large the batches are.
+CHARS_AT_ONCE = 6 << 20
 STRENGTH = 1.0
 
 
@@ -61,6 +63,14 @@ def text_keys(text: str | None) -> np.ndarray:
     return (keys & ~_CONTEXT) | (np.roll(keys, 1) & _CONTEXT)
 
 
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in portions of ``CHARS_AT_ONCE`` characters and at most one text more."""
+    for batch in batches:
+        ends = np.cumsum([len(t or "") for t in batch["text"]])
+        for _, portion in batch.groupby(ends // CHARS_AT_ONCE):
+            yield portion
+
+
 def shard_starts(shards: int) -> np.ndarray:
     """The first key of each shard but the first; shards are equal ranges of hashes."""
     return np.array([(s << 64) // shards for s in range(1, shards)], np.uint64)
@@ -239,7 +249,7 @@ class PitmanYorModel:
         def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             head_keys, head_values = head.value
             part = TaskContext.get().partitionId() << 32
-            for number, batch in enumerate(batches):
+            for number, batch in enumerate(_portions(batches)):
                 sums, lengths, keys, owners = np.zeros((len(batch), 3)), [], [], []
                 for row, text in enumerate(batch["text"]):
                     own = text_keys(text)
@@ -322,15 +332,14 @@ def fit_language_model(docs: DataFrame, sweeps: int = 4, burn_in: int = 1) -> Pi
     shards = size // BYTES_PER_SHARD + 1
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                keys, counts = np.unique(np.concatenate([text_keys(t) for t in batch["text"]]), return_counts=True)
-                edges = np.concatenate([[0], np.searchsorted(keys, shard_starts(shards)), [len(keys)]])
-                parts = [(s, a, b) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
-                yield pd.DataFrame(
-                    [(s, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for s, a, b in parts],
-                    columns=["shard", "keys", "counts"],
-                )
+        for batch in _portions(batches):
+            keys, counts = np.unique(np.concatenate([text_keys(t) for t in batch["text"]]), return_counts=True)
+            edges = np.concatenate([[0], np.searchsorted(keys, shard_starts(shards)), [len(keys)]])
+            parts = [(s, a, b) for s, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
+            yield pd.DataFrame(
+                [(s, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for s, a, b in parts],
+                columns=["shard", "keys", "counts"],
+            )
 
     def merge(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         keys = np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]])
