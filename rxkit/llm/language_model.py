@@ -50,7 +50,7 @@ END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 HEAD = 100_000
 BYTES_PER_SHARD = 16 << 20
 #: Tasks turn about this many characters into keys at once, however large the batches are.
-CHARS_AT_ONCE = 6 << 20
+CHARS_AT_ONCE = 2 << 20
 STRENGTH = 1.0
 
 
