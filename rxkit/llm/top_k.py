@@ -5,7 +5,8 @@ centre and radius of its vectors, which bound the inner product that a query can
 reach there.  A query takes the nodes of a tree by falling bound and stops once the
 bound lies below its current k-th best score.  Blocks of queries first search one
 shard each; the k-th scores found there go along to all other shards, where most
-nodes are then ruled out at once.
+nodes are then ruled out at once.  Each tree goes to one task, which the blocks then
+pass one after another.
 
 Components are turned into integers first, so scores and ties are exact.
 
@@ -137,28 +138,40 @@ def exact_top_k(rows: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     bundles = stored(spark, bundles, "query-blocks")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, tree = None, None
         for batch in batches:
             for row in batch.itertuples():
+                if row.tree is not None:
+                    place, tree = (row.width, row.shard), pickle.loads(row.tree)
+                    continue
+                if place != (row.width, row.shard):
+                    continue  # the shard has no vectors of this length
                 ids, block = pickle.loads(row.queries)
                 least = np.full(len(ids), np.iinfo(np.int64).min)
                 if row.known is not None:
                     known = {x["query_id"]: x["least"] for x in row.known}
                     least = np.array([known.get(i, m) for i, m in zip(ids.tolist(), least.tolist(), strict=True)])
-                found = pickle.loads(row.tree).search(ids, block, least, k)
+                found = tree.search(ids, block, least, k)
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).assign(block=row.block, width=row.width)
 
     result = "query_id long, vec_id long, score long, block long, width int"
-    none = F.lit(None).cast("array<struct<query_id:long,least:long>>").alias("known")
-    home = bundles.withColumn("shard", F.pmod("block", F.lit(shards)))
-    first = home.join(trees, ["width", "shard"]).select("*", none).mapInPandas(search, result)
-    first = stored(spark, first, "first-scores")
+    none = F.lit(None).cast("array<struct<query_id:long,least:long>>")
+    no_block = trees.withColumns({"block": F.lit(-1).cast("long"), "queries": F.lit(None).cast("binary"), "known": none})
+
+    def visit(asking: DataFrame) -> DataFrame:
+        both = no_block.unionByName(asking.withColumn("tree", F.lit(None).cast("binary")))
+        in_turn = both.repartition("width", "shard").sortWithinPartitions("width", "shard", F.col("tree").isNull())
+        return in_turn.mapInPandas(search, result)
+
+    home = bundles.withColumns({"shard": F.pmod("block", F.lit(shards)), "known": none})
+    first = stored(spark, visit(home), "first-scores")
     # A query with k scores already has a k-th one that the final k-th can't fall below.
     reached = first.groupBy("width", "block", "query_id").agg(F.count("*").alias("n"), F.min("score").alias("least"))
     known = reached.where(F.col("n") >= k).groupBy("width", "block").agg(F.collect_list(F.struct("query_id", "least")).alias("known"))
     others = bundles.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).where(
         F.col("shard") != F.pmod("block", F.lit(shards))
     )
-    rest = others.join(known, ["width", "block"], "left").join(trees, ["width", "shard"]).mapInPandas(search, result)
+    rest = visit(others.join(known, ["width", "block"], "left"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         first.union(rest)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import remove_near_duplicates, remove_shared_lines
+from rxkit.llm import top_k
 from rxkit.llm.byte_bpe import SPLIT_PATTERN, byte_bpe, decode_documents, encode_documents
 from rxkit.llm.language_model import score_documents
 from rxkit.llm.line_dedup import LineIndex, drop_shared_lines
@@ -210,10 +211,14 @@ def test_language_model_beats_its_baseline_on_unseen_texts(text_docs):
     assert score_documents(text_docs([]), F.lit(False)).count() == 0
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize(("shard", "block"), [(20_000, 256), (150, 3)])
+def test_top_k_equals_brute_force(spark, monkeypatch, shard, block):
+    monkeypatch.setattr(top_k, "VECTORS_PER_SHARD", shard)
+    monkeypatch.setattr(top_k, "QUERIES_PER_BLOCK", block)
     random_rows = np.random.default_rng(3).normal(size=(700, 8)).round(1)
     rows = [(i, v.tolist()) for i, v in enumerate(random_rows)]
     rows += [(700, rows[0][1]), (701, None), (702, [1.0, None]), (703, [float("nan")] * 8), (None, rows[1][1]), (5, rows[5][1])]
+    rows += [(800, [1.0, 2.0])]  # alone with its length
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     whole = np.floor(1024 * random_rows.astype(np.float32).astype(np.float64)).astype(np.int64)
     whole = np.vstack([whole, whole[:1]])
