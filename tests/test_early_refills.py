@@ -32,3 +32,16 @@ def test_alerts_survive_restarts_and_copies(spark):
 
     # After 22 of 30 days a refill is early, after 23 it isn't.
     assert got == [alert(2, 1, 10, 1, 20), alert(8, 1, 55, 6, 8), alert(10, 2, 300, 3, 2**31 - 301)]
+
+
+def test_patients_that_share_a_state_are_kept_apart(spark):
+    """Made-up fills: one group holds all patients, and each is compared with their own fills only."""
+    days = {1: [(0, "A"), (5, "B"), (10, "A")], 2: [(3, "A"), (40, "A")], 3: [(4, "B"), (8, "B")]}
+    fills = [(10 * p + i, p, None, drug, START + dt.timedelta(days=day), 30) for p, own in days.items() for i, (day, drug) in enumerate(own)]
+    landing, out, checkpoint = (work_path(spark, f"shared-{x}") for x in ("in", "out", "checkpoint"))
+    for day in (9, 99):
+        late = [f for f in fills if (f[4] - START).days < day and (day == 9 or (f[4] - START).days >= 9)]
+        spark.createDataFrame(late, SCHEMA).write.mode("append").parquet(landing)
+        stream = early_refills(spark.readStream.schema(SCHEMA).parquet(landing), patient_groups=1)
+        run_to_parquet(stream, out, checkpoint).awaitTermination()
+    assert sorted((r.dispense_id, r.previous_id, r.days_left) for r in spark.read.parquet(out).collect()) == [(12, 10, 20), (31, 30, 26)]
