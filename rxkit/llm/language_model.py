@@ -48,7 +48,7 @@ _CONTEXT, _CONTEXT_BITS = np.uint64(CONTEXTS - 1), np.uint64(16)
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))
 #: No more pairs than this can each make up more than 1 / HEAD of all tokens.
 HEAD = 100_000
-BYTES_PER_SHARD = 16 << 20
+BYTES_PER_SHARD = 8 << 20
 #: Tasks turn about this many characters into keys at once, however large the batches are.
 CHARS_AT_ONCE = 2 << 20
 STRENGTH = 1.0

@@ -2,13 +2,15 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rxkit.llm.language_model import score_documents
+from rxkit.llm.language_model import BYTES_PER_SHARD, Predictor, Shard, Totals, score_documents
 from rxkit.llm.texts import held_out
 
 rng = random.Random(21)
@@ -55,3 +57,17 @@ def test_the_word_before_tells_the_next(text_docs):
     per_token = sum(r.score for r in fresh) / sum(r.n_tokens for r in fresh)
     assert math.log10(1 / 2) - 0.12 < per_token < math.log10(1 / 2) + 0.05
     assert sum(r.base_score for r in fresh) / sum(r.n_tokens for r in fresh) < -1
+
+
+def test_a_full_shard_needs_little_memory():
+    """Made-up pairs, one for every ten bytes of text."""
+    random = np.random.default_rng(1)
+    keys = np.unique(random.integers(0, 2**63, BYTES_PER_SHARD // 10, dtype=np.uint64))
+    counts = random.geometric(0.5, len(keys))
+    tracemalloc.start()
+    shard = Shard(0, keys, counts)
+    totals = Totals(shard.by_context(counts), len(shard.words), (0.7, 0.7), [shard.by_context(np.ones(len(keys)))] * 5)
+    Predictor(shard, totals, burn_in=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200e6
