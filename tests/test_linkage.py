@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,53 @@ def test_weights_tell_matches_from_chance():
     gains = weights[:, 1] - weights[:, 0]
     assert gains.argmax() == 2 and gains.argmin() == 3
     assert np.isfinite(linkage.match_weights(np.zeros((0, 4), int), np.zeros(0))[1])
+
+
+def edits(word):
+    """All texts one inserted, deleted or replaced letter away."""
+    cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
+    return {a + b[1:] for a, b in cuts if b} | {a + c + b[k:] for a, b in cuts for c in "ABC" for k in (0, 1)} - {word}
+
+
+def test_figures_of_blocks_equal_those_of_all_pairs(spark, monkeypatch, capsys):
+    """Invented holders with short names, so that many meet under several keys and differ by one letter."""
+    monkeypatch.setattr(linkage, "PAIRS_AT_ONCE", 64)
+    random = np.random.default_rng(8)
+
+    def some(values):
+        return None if random.random() < 0.1 else str(random.choice(values))
+
+    def holder():
+        last = None if random.random() < 0.05 else "".join(random.choice([*"ABC"], random.integers(0, 5)))
+        return last, some(["A", "B"]), some(["X", "Y"]), some(["TX", "CA"]), some(["S", "T"]), int(random.integers(1, 4))
+
+    holders, known = sorted({holder() for _ in range(80)}, key=str), [(int(n), holder()) for n in random.integers(1, 90, 200)]
+    record = "struct<last string, first string, city string, state string, specialty string, years int>"
+    links = linkage.link_holders(
+        spark.createDataFrame([(h,) for h in holders], f"holder {record}"),
+        spark.createDataFrame(known, f"npi long, known {record}").distinct(),
+    )
+    links.explain()
+    assert "block" not in "".join(line for line in capsys.readouterr().out.splitlines() if "Join" in line)  # pairs aren't listed
+
+    def keys(h):
+        last, first, state = h[0], h[1], h[3]
+        half = len(last or "") // 2
+        return set() if last is None else {("=", last, first or "")} | (set() if state is None else {("<", state, last[:half]), (">", state, last[half:])})
+
+    def levels(a, b):
+        same = [-1 if x is None or y is None else int(x == y) for x, y in zip(a, b, strict=True)]
+        same[1] = int(a[1] == b[1])
+        return (2 if same[0] == 0 and b[0] in edits(a[0]) else same[0], *same[1:])
+
+    pairs = pd.DataFrame(sorted({(i, n, *levels(h, k)) for i, h in enumerate(holders) for n, k in known if keys(h) & keys(k)}))
+    weights, start = linkage.match_weights(pairs.iloc[:, 2:].to_numpy(), np.ones(len(pairs)))
+    gains = np.hstack([weights, np.zeros((6, 1))])  # the last place is that of missing fields
+    pairs["odds"] = np.exp(start + gains[np.arange(6), pairs.iloc[:, 2:8].to_numpy()].sum(axis=1))
+    odds = pairs.groupby([0, 1])["odds"].max().groupby(level=0)
+    expected = (odds.max() / (1 + odds.sum())).to_dict()
+    found = {holders.index(tuple(r.holder)): r for r in links.collect()}
+    assert found.keys() == expected.keys() and len(found) > 60
+    for i, row in found.items():
+        assert row.probability == pytest.approx(expected[i])
+        assert odds.get_group(i)[i, row.npi] == pytest.approx(odds.max()[i])
