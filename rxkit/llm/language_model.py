@@ -317,7 +317,7 @@ class PitmanYorModel:
         )
         both = learned.union(asked.select("*", nothing.alias("counts")))
         answers = (
-            both.repartition("shard")
+            both.repartitionById(shards, "shard")  # a task holds one shard and what is asked of it
             .sortWithinPartitions("shard", F.col("counts").isNull())
             .mapInPandas(answer, "batch long, who binary, ids binary, sums binary")
         )

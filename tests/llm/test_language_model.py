@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rxkit.llm import language_model
 from rxkit.llm.language_model import BYTES_PER_SHARD, Predictor, Shard, Totals, score_documents
 from rxkit.llm.texts import held_out
 
@@ -71,3 +72,13 @@ def test_a_full_shard_needs_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 200e6
+
+
+def test_a_scoring_task_holds_one_shard(text_docs, monkeypatch, capsys):
+    monkeypatch.setattr(language_model, "BYTES_PER_SHARD", 100)
+    docs = text_docs([(i, " ".join(rng.choices(WORDS, k=20))) for i in range(60)])
+    model = language_model.fit_language_model(docs)
+    assert model.shards > 50
+    model.score(docs).explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "shard" in line]
+    assert any(f", {model.shards})" in line for line in dealt), dealt
