@@ -38,7 +38,7 @@ PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, seque
 class WordIds:
     """Token ids of texts under a ``tokenizers`` vocabulary in which white space only separates words.
 
-    Words are encoded once and remembered.  Words of plain Latin letters go
+    Words are encoded once and remembered until ``forget``.  Words of plain Latin letters go
     straight to the merge model, after a check of every such letter that the
     other steps do no more than lower its case and rename its bytes.
     """
@@ -84,6 +84,11 @@ class WordIds:
             return self._whole(text)
         return b"".join(map(self.word.__getitem__, text.split()))
 
+    def forget(self) -> None:
+        """Frees the words met so far: most are rare, and the worker process goes on to other work."""
+        self._run.clear()
+        self.word.clear()
+
 
 @functools.cache
 def word_ids(path: str) -> WordIds:
@@ -106,7 +111,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_id: i
         if rows:
             yield dict(zip(["doc_id", "piece", "start", "length", "ids_crc32"], zip(*rows, strict=True), strict=True))
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, PIECES, end=lambda: word_ids(tokenizer_path).forget())
 
 
 def place(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

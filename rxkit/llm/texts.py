@@ -26,9 +26,12 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 
 
 def map_batches(
-    df: DataFrame, fn: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch | dict]], schema: str
+    df: DataFrame,
+    fn: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch | dict]],
+    schema: str,
+    end: Callable[[], None] = lambda: None,
 ) -> DataFrame:
-    """``mapInArrow`` over single record batches; ``fn`` yields column dictionaries."""
+    """``mapInArrow`` over single record batches; ``fn`` yields column dictionaries, and ``end`` closes a task."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
@@ -40,6 +43,7 @@ def map_batches(
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[f.name], f.type, from_pandas=True) for f in target], schema=target
                 )
+        end()
 
     return df.mapInArrow(run, schema)
 

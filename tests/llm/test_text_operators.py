@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from rxkit.llm import top_k
 from rxkit.llm.byte_bpe import SPLIT_PATTERN, byte_bpe, decode_documents, encode_documents
 from rxkit.llm.language_model import score_documents
 from rxkit.llm.line_dedup import LineIndex, drop_shared_lines
-from rxkit.llm.packing import pack_documents, place
+from rxkit.llm.packing import cut_pieces, pack_documents, place, word_ids
 from rxkit.llm.pseudonyms import pseudonym, pseudonymize
 from rxkit.llm.quality_rules import judge_quality
 from rxkit.llm.simhash import covering_masks, link_fingerprints, near_duplicates, simhash
@@ -124,6 +125,17 @@ def test_quality_counts_equal_brute_force(text_docs):
     assert judge_quality(text_docs([])).count() == 0
 
 
+def test_packing_leaves_no_words_in_worker_processes(spark, text_docs, vocabulary):
+    path = vocabulary("word_bpe_49k.json")
+    cut_pieces(text_docs([(i, f"word{i} and others{i}") for i in range(100)]), path).collect()
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": [len(word_ids(path).word)]})
+
+    assert {r.words for r in spark.range(0, 100, 1, 8).mapInArrow(kept, "words long").collect()} == {0}
+
+
 def test_packing_keeps_all_tokens_and_wastes_little(text_docs, vocabulary):
     from tokenizers import Tokenizer
 
