@@ -181,7 +181,9 @@ def test_near_duplicates_equal_all_pairs(text_docs):
 
 def test_one_document_of_each_group_stays_with_its_shared_lines(spark, text_docs):
     passage = "A passage that several documents share, word for word."
-    body, other = sentence(400), sentence(300)
+    # A few words more can change too many bits of a random text: one is taken that stays a near duplicate.
+    body = next(b for b in iter(lambda: sentence(400), "") if (simhash(b, 3) ^ simhash(f"{b}\n{passage}", 3)).bit_count() <= 3)
+    other = sentence(300)
     rows = [(i, f"{body}\n{passage}") for i in (1, 2, 3)] + [(7, other), (7, other), (7, sentence(200)), (None, "no id"), (None, "no id")]
     docs = remove_shared_lines(spark, text_docs(rows), "")
     # The lines of a copy are gone already, so copies are made anew here: near ones, with and without the passage.
