@@ -19,13 +19,16 @@ dropped as late, so their totals are exact.
 
 from __future__ import annotations
 
+import io
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rxkit.functions import normal_key, utc_date
 from rxkit.plans.fills import FILL_COLUMNS
@@ -33,6 +36,17 @@ from rxkit.sinks.latest_table import LatestTable
 
 log = logging.getLogger(__name__)
 
+_PAIR = [
+    "fill_id long",
+    "deletion_corrected boolean",
+    "at_original long",
+    "at_corrected long",
+    "cost_original double",
+    "cost_corrected double",
+    "priced_original boolean",
+    "priced_corrected boolean",
+]
+
 
 def originals(fills: DataFrame) -> DataFrame:
     return fills.where(F.col("record_type") == "O")
@@ -80,43 +94,78 @@ def prescriber_fill_sessions(fills: DataFrame, gap: str = "24 hours", allowance:
     return agg.select("npi", F.col("s.start").alias("session_start"), end, "fills", "drugs", "cost")
 
 
-def fill_corrections(fills: DataFrame, max_days: int = 45, allowance: str = "1 day") -> DataFrame:
+def fill_corrections(
+    fills: DataFrame, max_days: int = 45, allowance: str = "1 day", fill_groups: int = 256
+) -> DataFrame:
     """Each adjustment or deletion with the original it corrects, and the change in cost.
 
     An original can be corrected for ``max_days`` times 24 hours after it arrived.  The
-    feed comes in order of arrival, so the watermark on ``received_at`` lets the join
-    forget originals soon after that, and corrections that nothing precedes.
+    feed comes in order of arrival, so the watermark on ``received_at`` lets the state
+    forget originals after that, and corrections as soon as nothing can precede them any more.
+
+    Fills are dealt by id to ``fill_groups`` groups that share a state: a packed table
+    takes a few dozen bytes a fill, where a state row of its own takes hundreds.  Their
+    number can't change once the stream has a checkpoint.
     """
-    unique = fills.withWatermark("received_at", allowance)
-
-    def side(types: list[str], *columns) -> DataFrame:
-        return unique.where(F.col("record_type").isin(types)).dropDuplicates(["fill_id", "received_at"]).select(*columns)
-
-    first = side(["O"], "fill_id", F.col("received_at").alias("original_at"), F.col("drug_cost").alias("original_cost"))
-    later = side(
-        ["A", "D"],
-        F.col("fill_id").alias("__id"),
-        F.col("record_type").alias("correction_type"),
-        F.col("received_at").alias("corrected_at"),
-        F.col("drug_cost").alias("corrected_cost"),
+    cost = F.col("drug_cost").cast("double")
+    rows = (
+        fills.withWatermark("received_at", allowance)
+        .where(F.col("record_type").isin("O", "A", "D") & F.col("fill_id").isNotNull())
+        .select(
+            F.pmod(F.xxhash64("fill_id"), F.lit(fill_groups)).alias("fills"),
+            "received_at",
+            F.col("fill_id").cast("long").alias("fill_id"),
+            F.unix_micros("received_at").alias("at"),
+            (F.col("record_type") == "O").alias("original"),
+            (F.col("record_type") == "D").alias("deletion"),
+            # pandas has one sign for a missing cost and one that is not a number.
+            cost.alias("cost"),
+            cost.isNotNull().alias("priced"),
+        )
     )
-    # An interval's days follow the session's clock changes: it bounds the state with a day
-    # to spare, and the microseconds decide.
-    apart = F.unix_micros("corrected_at") - F.unix_micros("original_at")
-    pairs = first.join(
-        later,
-        (F.col("fill_id") == F.col("__id"))
-        & (F.col("corrected_at") > F.col("original_at"))
-        & (F.col("corrected_at") <= F.col("original_at") + F.expr(f"INTERVAL '{max_days + 1}' DAY")),
-    ).where(apart <= max_days * 86_400_000_000)
+    longest = max_days * 86_400_000_000
+
+    def match(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        known = [pd.read_feather(io.BytesIO(state.get[0]))] if state.exists else []
+        seen = pd.concat([*known, *(c.drop(columns=["fills", "received_at"]).assign(new=True) for c in chunks)])
+        seen = seen.drop_duplicates(["fill_id", "at", "original"])
+        first, later = seen[seen["original"]], seen[~seen["original"]]
+        pairs = first.merge(later, on="fill_id", suffixes=("_original", "_corrected"))
+        apart = pairs["at_corrected"] - pairs["at_original"]
+        pairs = pairs[(apart > 0) & (apart <= longest) & (pairs["new_original"] | pairs["new_corrected"])]
+
+        # Whatever comes later was received after the watermark.
+        watermark = state.getCurrentWatermarkMs()
+        useful_until = seen["at"] + longest * seen["original"]
+        open_ones = useful_until > watermark * 1000
+        if open_ones.any():
+            packed = io.BytesIO()
+            seen[open_ones].assign(new=False).reset_index(drop=True).to_feather(packed)
+            state.update((packed.getvalue(),))
+            state.setTimeoutTimestamp(int(useful_until.max()) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if len(pairs):
+            yield pairs[[c.split()[0] for c in _PAIR]]
+
+    pairs = rows.groupBy("fills").applyInPandasWithState(
+        match, ", ".join(_PAIR), "fills binary", "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+    def cost_of(side: str) -> Column:
+        return F.when(F.col(f"priced_{side}"), F.coalesce(f"cost_{side}", F.lit(float("nan"))))
+
     return pairs.select(
         "fill_id",
-        "correction_type",
-        "original_at",
-        "corrected_at",
-        "original_cost",
-        "corrected_cost",
-        (F.col("corrected_cost") - F.col("original_cost")).alias("cost_change"),
+        F.when(F.col("deletion_corrected"), "D").otherwise("A").alias("correction_type"),
+        F.timestamp_micros("at_original").alias("original_at"),
+        F.timestamp_micros("at_corrected").alias("corrected_at"),
+        cost_of("original").alias("original_cost"),
+        cost_of("corrected").alias("corrected_cost"),
+        (cost_of("corrected") - cost_of("original")).alias("cost_change"),
     )
 
 
