@@ -78,13 +78,21 @@ def sliding_drug_volume(fills: DataFrame, allowance: str = "3 days") -> DataFram
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "drug_name", "fills")
 
 
-def prescriber_fill_sessions(fills: DataFrame, gap: str = "24 hours", allowance: str = "3 days") -> DataFrame:
-    """Bursts of original fills per prescriber: sessions end after ``gap`` without a fill."""
-    o = originals(fills).where(F.col("npi").isNotNull())
-    o = o.withWatermark("fill_ts", allowance).dropDuplicates(["fill_id", "received_at", "fill_ts"])
+def prescriber_fill_sessions(
+    fills: DataFrame, gap: str = "24 hours", allowance: str = "3 days", prescriber_groups: int = 256
+) -> DataFrame:
+    """Bursts of original fills per prescriber: sessions end after ``gap`` without a fill.
+
+    A stream deals prescribers to ``prescriber_groups`` groups that share a packed state.
+    Their number can't change once the stream has a checkpoint.
+    """
+    o = originals(fills).where(F.col("npi").isNotNull()).withWatermark("fill_ts", allowance)
+    if fills.isStreaming:
+        return _streamed_sessions(o, gap, prescriber_groups)
+    o = o.dropDuplicates(["fill_id", "received_at", "fill_ts"])
     agg = o.groupBy("npi", F.session_window("fill_ts", gap).alias("s")).agg(
         F.count(F.lit(1)).alias("fills"),
-        F.approx_count_distinct(normal_key("drug_name")).alias("drugs"),
+        F.count_distinct(normal_key("drug_name")).alias("drugs"),
         F.sum("drug_cost").alias("cost"),
         F.max("fill_ts").alias("last_fill"),
     )
@@ -94,6 +102,82 @@ def prescriber_fill_sessions(fills: DataFrame, gap: str = "24 hours", allowance:
     return agg.select("npi", F.col("s.start").alias("session_start"), end, "fills", "drugs", "cost")
 
 
+def _streamed_sessions(fills: DataFrame, gap: str, groups: int) -> DataFrame:
+    """Sessions of a stream, each given once the watermark has passed its end.
+
+    The state holds the keys of fills whose copies may still come, and a row for each drug
+    of an open session: a prescriber who never pauses doesn't make it grow with the fills.
+    """
+    cost = F.col("drug_cost").cast("double")
+    odd = F.isnan(cost)
+    rows = fills.select(
+        F.pmod(F.xxhash64("npi"), F.lit(groups)).alias("prescribers"),
+        "fill_ts",
+        F.col("npi").cast("long").alias("npi"),
+        F.col("fill_id").cast("long").alias("fill_id"),
+        F.unix_micros("received_at").alias("received"),
+        F.unix_micros("fill_ts").alias("at"),
+        F.when(F.col("drug_name").isNull(), 0).otherwise(F.xxhash64(normal_key("drug_name"))).alias("drug"),
+        # pandas has one sign for a missing cost and one that is not a number, so both are counted.
+        F.when(cost.isNull() | odd, 0.0).otherwise(cost).alias("cost"),
+        cost.isNotNull().cast("long").alias("priced"),
+        F.coalesce(odd, F.lit(False)).cast("long").alias("odd"),
+    )
+    quiet = pd.Timedelta(gap) // pd.Timedelta(microseconds=1)
+    key, sums = ["fill_id", "received", "at"], ["fills", "cost", "priced", "odd"]
+    merged = {"npi": "first", "first": "min", "last": "max", **dict.fromkeys(sums, "sum")}
+
+    def merge(_key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        keys, parts = [], []
+        if state.exists:
+            keys, parts = ([pd.read_feather(io.BytesIO(packed))] for packed in state.get)
+        if not state.hasTimedOut:
+            new = pd.concat(list(chunks), ignore_index=True)
+            known = pd.concat([*keys, new[key]], ignore_index=True)
+            copies = known.duplicated().to_numpy()
+            keys, new = [known[~copies]], new[~copies[len(known) - len(new) :]]
+            parts.append(new.assign(first=new["at"], last=new["at"], fills=1)[["npi", "drug", "first", "last", *sums]])
+
+        seen = pd.concat(parts).sort_values(["npi", "first"], ignore_index=True)
+        reach = seen.groupby("npi")["last"].cummax() + quiet
+        begins = (seen["npi"] != seen["npi"].shift()) | (seen["first"] > reach.shift())
+        seen = seen.groupby([begins.cumsum().rename("session"), "drug"]).agg(merged).reset_index()
+        sessions = seen.assign(drugs=(seen["drug"] != 0).astype("int64")).groupby("session").agg({**merged, "drugs": "sum"})
+
+        # Whatever comes later was filled after the watermark.
+        watermark = state.getCurrentWatermarkMs() * 1000
+        closed = sessions["last"] + quiet <= watermark
+        keys = keys[0][keys[0]["at"] > watermark]
+        if closed.all():
+            state.remove()
+        else:
+            tables = keys, seen[~seen["session"].map(closed)].drop(columns="session")
+            packed = [io.BytesIO() for _ in tables]
+            for table, file in zip(tables, packed, strict=True):
+                table.reset_index(drop=True).to_feather(file)
+            state.update(tuple(file.getvalue() for file in packed))
+            # A state times out when the watermark is past this moment, so one before the first end.
+            state.setTimeoutTimestamp(-(-int((sessions["last"][~closed] + quiet).min()) // 1000) - 1)
+        if closed.any():
+            yield sessions.loc[closed, ["npi", "first", "last", "drugs", *sums]]
+
+    sessions = rows.groupBy("prescribers").applyInPandasWithState(
+        merge,
+        "npi long, first long, last long, drugs long, fills long, cost double, priced long, odd long",
+        "keys binary, parts binary",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return sessions.select(
+        "npi",
+        F.timestamp_micros("first").alias("session_start"),
+        F.timestamp_micros(F.col("last") + quiet).alias("session_end"),
+        "fills",
+        "drugs",
+        F.when(F.col("odd") > 0, float("nan")).when(F.col("priced") > 0, F.col("cost")).alias("cost"),
+    )
+
+
 def fill_corrections(
     fills: DataFrame, max_days: int = 45, allowance: str = "1 day", fill_groups: int = 256
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fill streams that keep their open fills packed, on fills made up for these tests."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -46,7 +47,32 @@ def test_corrections_find_their_originals_across_restarts(spark):
     ]
 
 
-@pytest.mark.parametrize("compute", [fills.fill_corrections])
+@pytest.mark.parametrize("compute", [fills.fill_corrections, fills.prescriber_fill_sessions])
 def test_the_number_of_state_rows_does_not_grow_with_the_fills(spark, compute):
     _, state_rows = run_in_turns(spark, compute, [[received(i, "O", i / 1000) for i in range(3000)]])
     assert 0 < state_rows <= 256
+
+
+def test_streamed_sessions_equal_those_of_the_whole_table(spark):
+    """Made-up fills of 40 days: one prescriber never pauses, copies come a turn late, some costs are missing or no number."""
+    draw = random.Random(5)
+    turns = [[], [], [], []]
+    for i in range(800):
+        at = START + dt.timedelta(hours=i * 1.2)
+        npi = 1 if i % 10 == 0 else draw.randrange(2, 40)
+        cost = draw.choice([None, 1.0, 2.5, 4.0]) if i != 300 else float("nan")
+        fill = (i, "O", npi, draw.choice(["A", "a ", "B", "C"]), at, at + dt.timedelta(hours=1), cost)
+        turns[i // 200].append(fill)
+        if i % 200 > 180 and i < 600:
+            turns[i // 200 + 1].append(fill)
+    # Exactly the gap apart, and a second more.
+    for npi, apart in (50, 86400), (51, 86401):
+        for j in range(2):
+            at = START + dt.timedelta(seconds=apart * j)
+            turns[0].append((1000 * npi + j, "O", npi, "A", at, at, None))
+    rows, _ = run_in_turns(spark, fills.prescriber_fill_sessions, turns)
+    last = START + dt.timedelta(hours=799 * 1.2)
+    whole = fills.prescriber_fill_sessions(spark.createDataFrame(sum(turns, []), FILL)).collect()
+    closed = [r for r in whole if r.session_end <= last - dt.timedelta(days=3)]
+    assert len(closed) > 200 and max(r.drugs for r in whole) == 3 and 1 not in {r.npi for r in closed}
+    assert sorted(map(str, rows)) == sorted(map(str, closed))
