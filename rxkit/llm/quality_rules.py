op5_quality_rules: order the word windows of a text once

Symptom: counting repeated words took most of the CPU time of the query.
Evidence: 1079 CPU seconds a GB over 0.51 GB of documents, 549 s of task time in the stage that counts; the plan sorted the windows of one text many times, as Spark computes an expression inside array functions again wherever it is named.
Fix: the sorted windows and the places of repeats are columns of their own, so each is computed once, and word lists are dropped before that.
Effect: at 0.6 GB of input CPU 814 -> 419 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 64 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6428 -> 2926 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.13 GB, longest task 144 -> 63 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 289 -> 253 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -38,21 +38,27 @@ def _hash(a: Column, b: Column) -> Column:
     return F.xxhash64(a, b)
 
 
-def _repeat_words(words: str, size: int = 3) -> Column:
-    """Words that lie in a window of three found twice or more, given the column of window hashes."""
-    at = F.transform(words, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
-    ordered = F.sort_array(at)
+def _repeat_words(rows: DataFrame, size: int = 3) -> DataFrame:
+    """Adds ``n_repeat_words``, the words that lie in a window of three found twice or more, given the hashes ``__windows``.
+
+    Each array is a column of its own: within array functions Spark computes an expression
+    again wherever it is named.
+    """
+    at = F.transform("__windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    repeats = F.size(F.array_distinct("__windows")) < F.size("__windows")
+    rows = rows.select("*", F.when(repeats, F.sort_array(at)).alias("__ordered"))
     both = F.zip_with(
-        ordered, F.slice(ordered, 2, F.greatest(F.size(ordered), F.lit(1))),
+        "__ordered", F.slice("__ordered", 2, F.greatest(F.size("__ordered"), F.lit(1))),
         lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])),
     )
     starts = F.sort_array(F.array_distinct(F.flatten(F.filter(both, lambda x: x.isNotNull()))))
+    rows = rows.select("*", starts.alias("__starts"))
     # A window adds the words that the next one doesn't begin with.
     new = F.zip_with(
-        starts, F.slice(starts, 2, F.greatest(F.size(starts), F.lit(1))),
+        "__starts", F.slice("__starts", 2, F.greatest(F.size("__starts"), F.lit(1))),
         lambda a, b: F.least(F.lit(size), F.coalesce(b - a, F.lit(size))),
     )
-    return F.when(F.size(F.array_distinct(words)) < F.size(words), _total(new)).otherwise(0).cast("long")
+    return rows.select("*", F.coalesce(_total(new), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
 def text_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -70,17 +76,17 @@ def text_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
     windows = F.greatest(F.size("__words") - 2, F.lit(0))
     first, second, third = (F.slice("__words", F.lit(i), windows) for i in (1, 2, 3))
     hashes = F.zip_with(F.zip_with(first, second, _hash), third, _hash)
-    rows = rows.select("*", hashes.alias("__windows"))
-    return rows.select(
+    rows = rows.select(
         *keep,
         F.size("__words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
-        _repeat_words("__windows").alias("n_repeat_words"),
         "n_shouts",
         F.size("__lines").alias("n_text_lines"),
+        hashes.alias("__windows"),
     )
+    return _repeat_words(rows).select(*keep, *COUNTS, "n_shouts", "n_text_lines")
 
 
 def _limit(sketch: str, step: float, spread: float) -> Column:

@@ -2,7 +2,7 @@
 
 import random
 
-from rxkit.llm.quality_rules import judge_quality
+from rxkit.llm.quality_rules import judge_quality, text_counts
 
 rng = random.Random(6)
 
@@ -39,3 +39,17 @@ def test_thresholds_follow_the_source(spark):
     assert not kept.intersection(spoiled_code)
     assert not kept.intersection(junk)
     assert not kept.intersection(tiny)
+
+
+def test_missing_kinds_and_texts(spark):
+    good = text(0)
+    rows = [(1, good, None, None), (1, good, None, None), (None, good, "en", None), (2, None, None, None), (3, "", "en", "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = sorted((r.doc_id or 0, r.n_words, r.n_repeat_words, r.kept) for r in judge_quality(docs).collect())
+    assert judged == [(0, 80, 0, True), (1, 80, 0, True), (1, 80, 0, True), (2, 0, 0, False), (3, 0, 0, False)]
+
+
+def test_windows_are_sorted_once_for_each_text(text_docs):
+    counts = text_counts(text_docs([(1, text(0))]), ["doc_id"])
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(transform(") == 1
