op10_pseudonyms: look for personal data only where a word begins

Symptom: the query spent most of its CPU time searching texts that hold no personal data.
Evidence: 566 CPU seconds a GB over 0.51 GB of documents, 291 s of task time; the search alone took about three quarters of a local run, as it tried nine patterns at every letter.
Fix: one check that no word character stands before comes ahead of all patterns, which each demanded that already; numbers and dates look at their first character before anything else.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 579 -> 326 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4273 -> 1569 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 99 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 323 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -50,24 +50,25 @@ ACCOUNT_LENGTHS = {
 ACCOUNTS = "|".join(rf"(?:{c.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in ACCOUNT_LENGTHS.items())
 
 #: What each kind looks like.  None begins inside a word or number, so long runs are passed over once.
+#: Numbers and dates check their first character first, as most words have another.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "credential": r"(?i:(?<!\w)(?:password|passwd|token|secret|api_?key) ?[=:] ?\"?)[^\s\"]{8,}",
     "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
     "account": rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:{ACCOUNTS})(?!\w)",
     "phone": (
-        r"(?<![\w.+-])(?:\+?1[ .-]?)?(?:(?:\(\d{3}\) ?|\d{3}[ .-])[2-9]\d\d[ .-]\d{4}|[2-9]\d\d[2-9]\d{6})"
+        r"(?=[\d+(])(?<![\w.+-])(?:\+?1[ .-]?)?(?:(?:\(\d{3}\) ?|\d{3}[ .-])[2-9]\d\d[ .-]\d{4}|[2-9]\d\d[2-9]\d{6})"
         r"(?:(?=x\d)|(?![\w-]))"
     ),
-    "social": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
-    "date": rf"(?<![\w./-])(?:{'|'.join(DATES)})(?:(?=T\d\d:)|(?![\w/-]|\.\d))",
-    "address": r"(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
+    "social": r"(?=\d)(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
+    "date": rf"(?=[\dADFJMNOS])(?<![\w./-])(?:{'|'.join(DATES)})(?:(?=T\d\d:)|(?![\w/-]|\.\d))",
+    "address": r"(?=\d)(?<![\w.-])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 
 #: Numbers with single spaces or hyphens between them, of 13 digits or more in all.  They may hold a card number and others.
 _GROUP = r"\d++(?!\w|-(?!\d))"
-NUMBERS = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){_GROUP}(?:[ -]{_GROUP})*+"
+NUMBERS = rf"(?=\d(?:[ -]?\d){{12}})(?<![\w.-]){_GROUP}(?:[ -]{_GROUP})*+"
 #: Each may follow a separator; usual cards have one separator throughout, so spaces don't follow a hyphen.
 USUAL_CARDS = [
     r"[ -]?(\d{13,19})",
@@ -370,7 +371,8 @@ def _numbers(text: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_private``, the number of values replaced."""
     kinds = [kind for kind in KINDS if kind != "card"]
-    pattern = "|".join([NUMBERS, *[PATTERNS[kind] for kind in kinds]])
+    # One check for all kinds keeps the search from trying each of them at every letter of a word.
+    pattern = rf"(?<!\w)(?:{'|'.join([NUMBERS, *[PATTERNS[kind] for kind in kinds]])})"
 
     def new(value: Column) -> Column:
         # What only looks like a bank account may hold other numbers.

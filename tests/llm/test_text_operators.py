@@ -335,3 +335,16 @@ def test_account_numbers_stay_valid_and_distinct(spark, text_docs):
     odd = ["DE88 3704 0044 0532 0130 00", "NO12 4111 1111 111", "DE12 4111 1111 1111 1111 99"]
     got = [r.text for r in pseudonymize(text_docs(list(enumerate(odd))), "a key").orderBy("doc_id").collect()]
     assert got[:2] == odd[:2] and got[2] != odd[2] and got[2].startswith("DE12 4")
+
+
+def test_values_are_looked_for_where_words_begin(text_docs):
+    """All values are made up."""
+    texts = [
+        None, "", "é2021-03-04", "e2021-03-04", "_2021-03-04", "(May 4, 2021)", "may 4, 2021", "+1 212 555 0143",
+        "x10.1.2.3", "ü10.1.2.3", "漢me@site.example", "-078-05-1120",
+    ]
+    found = pseudonymize(text_docs([*enumerate(texts), (2, texts[2])]), "key")
+    numbers = Counter((r.doc_id, r.n_private) for r in found.collect())
+    assert numbers == Counter([*enumerate([0, 0, 1, 0, 0, 1, 0, 1, 0, 1, 1, 0]), (2, 1)])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RLIKE\(text#\d+, \(\?<!\\w\)\(\?:", plan)
