op10_pseudonyms: permute the digits of a card once

Symptom: a card number took about ten times as long to replace as any other value.
Evidence: 3,000 texts with one card each took 26 CPU seconds in a local run, telephone numbers 2; the plan permuted the digits again for each of ten possible last digits and for each character written.
Fix: the permuted digits and the finished number are each computed once and then used by name.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 579 -> 326 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4273 -> 1569 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 99 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 323 -> 186 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -148,9 +148,12 @@ def _card(value: Column, key: str) -> Column:
 
     def renumber(digits: Column) -> Column:
         inner = _permuted_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), key, "card")
-        body = _let(inner, lambda x: F.concat(F.substring(digits, 1, 1), x))
-        checked = F.transform(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.concat(body, d))
-        return F.when(_luhn(digits), _refill(value, F.filter(checked, _luhn)[0]))
+
+        def checked(body: Column) -> Column:
+            return F.filter(F.transform(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: F.concat(body, d)), _luhn)[0]
+
+        new = _let(F.concat(F.substring(digits, 1, 1), inner), checked)
+        return F.when(_luhn(digits), _let(new, lambda x: _refill(value, x)))
 
     return _let(_digits(value), renumber)
 

@@ -348,3 +348,9 @@ def test_values_are_looked_for_where_words_begin(text_docs):
     assert numbers == Counter([*enumerate([0, 0, 1, 0, 0, 1, 0, 1, 0, 1, 1, 0]), (2, 1)])
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"RLIKE\(text#\d+, \(\?<!\\w\)\(\?:", plan)
+
+
+def test_a_card_is_permuted_once(text_docs):
+    plan = text_docs([(1, "")]).select(pseudonym(F.col("text"), "k", ["card"]))._jdf.queryExecution().optimizedPlan().toString()
+    # What is done for each possible last digit must only add it.
+    assert re.search(r"transform\(\[0,1,2,3,4,5,6,7,8,9\], lambdafunction\(concat\(lambda \w+#\d+, lambda \w+#\d+\)", plan)
